@@ -24,16 +24,28 @@ PURCHASE = "purchase"
 SESSION_END = "session_end"
 
 
+def first_write_order():
+    """Sort order that picks the stored copy of an event among its deliveries."""
+    return [F.col(c).asc_nulls_last() for c in TIE_BREAK]
+
+
+# Which copy of an event is stored: earliest load first, then the most
+# complete and smallest values among copies loaded at the same instant.
+TIE_BREAK = ("ingested_at", "device", "product_id", "session_duration_seconds", "user_id")
+
+
 def stored_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the copy with the earliest ``ingested_at``.
 
     Shuffles once on ``event_id`` (uniformly spread, so no hot key); a
     ``row_number() = 1`` filter lets Spark cut each group before the shuffle
     where copies meet in one input split.  Only the columns used downstream
-    are carried through the shuffle.  Copies tied on ``ingested_at`` are equal
-    rows, so the pick among them does not change any result.
+    are carried through the shuffle.  Copies tied on ``ingested_at`` are
+    usually equal; when they are not, the more complete copy wins (non-NULL
+    device, product and duration first), then the smaller values, so the
+    choice never depends on file order.
     """
-    first = Window.partitionBy("event_id").orderBy(F.col("ingested_at").asc_nulls_last())
+    first = Window.partitionBy("event_id").orderBy(*first_write_order())
     return (
         events.withColumn("_copy_no", F.row_number().over(first))
         .filter(F.col("_copy_no") == 1)

@@ -13,7 +13,8 @@ from clickflow.functions.numeric import half_up_sql
 # The stored event table: first write (earliest ingested_at) per event_id.
 STORED = (
     "stored AS (SELECT * EXCLUDE (_copy_no) FROM ("
-    "SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS _copy_no "
+    "SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at NULLS LAST, device NULLS LAST, "
+    "product_id NULLS LAST, session_duration_seconds NULLS LAST, user_id NULLS LAST) AS _copy_no "
     "FROM shop_events) WHERE _copy_no = 1)"
 )
 

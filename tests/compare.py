@@ -25,12 +25,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
@@ -45,7 +45,7 @@ def duckdb_rows(folder: str, sql: str):
 
 
 def spark_rows(df):
-    return df.columns, [tuple(r) for r in df.collect()]
+    return df.columns, [tuple(r[i] for i in range(len(r))) for r in df.collect()]
 
 
 def assert_same(df, folder: str, sql: str):
