@@ -140,7 +140,7 @@ def order_reconciliation(stored: DataFrame) -> DataFrame:
 
 ORDER_RECONCILIATION_SQL = f"""
 WITH {STORED},
-e AS (SELECT session_id, arg_max(order_value, (event_time, order_value)) AS end_value FROM stored
+e AS (SELECT session_id, arg_max_null(order_value, (event_time, order_value)) AS end_value FROM stored
       WHERE event_type = 'session_end' AND reason = 'purchase_completed' GROUP BY 1),
 p AS (SELECT event_id, order_id, session_id, subtotal, tax, shipping, total_amount,
              CASE WHEN len(items) > 0 THEN CAST(list_sum([x.subtotal FOR x IN items]) AS DECIMAL(12,2)) END AS items_total
