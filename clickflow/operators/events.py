@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.time import ts_literal
+
 # Event type names as the shop emits them.  Matching is exact: a differently
 # cased name is a different type.
 SESSION_START = "session_start"
@@ -81,7 +83,7 @@ def filter_event_type(events: DataFrame, *types: str) -> DataFrame:
 def filter_recent(events: DataFrame, as_of, span: str = "5 minutes",
                   column: str = "event_time") -> DataFrame:
     """Keep events with ``as_of - span <= time <= as_of`` (both ends included)."""
-    end = F.lit(as_of).cast("timestamp")
+    end = ts_literal(as_of)
     start = end - F.expr(f"INTERVAL {span}")
     return events.filter(F.col(column).between(start, end))
 
