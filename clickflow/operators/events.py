@@ -205,3 +205,46 @@ def enrich_events(events: DataFrame, users: DataFrame, products: DataFrame) -> D
         .join(p, F.col("product_id") == F.col("_p_id"), "left")
         .drop("_u_id", "_p_id")
     )
+
+
+FLATTEN_EVENTS_SQL = """
+SELECT event_id, event_time, event_type, session_id, user_id, user_name, user_segment, device,
+       location.city AS city, location.country AS country, product_id, product_name, product_price,
+       product_category, order_id, total_amount, payment_method, session_duration_seconds,
+       reason AS exit_reason, CAST(timezone('UTC', event_time) AS DATE) AS event_date
+FROM shop_events
+"""
+
+ROUTE_EVENTS_SQL = """
+WITH t AS (
+  SELECT event_id, event_type, session_id, user_id,
+         CASE WHEN event_type IN ('product_view', 'search') THEN 'page_views'
+              WHEN event_type IN ('add_to_cart', 'remove_from_cart') THEN 'cart_events'
+              WHEN event_type = 'purchase' THEN 'purchases'
+              WHEN event_type IN ('session_start', 'session_end') THEN 'sessions'
+              ELSE 'page_views' END AS topic
+  FROM shop_events)
+SELECT event_id, event_type, topic,
+       nullif(CASE WHEN topic = 'sessions' THEN coalesce(nullif(session_id, ''), user_id) ELSE user_id END, '')
+         AS msg_key
+FROM t
+"""
+
+ENRICH_EVENTS_SQL = """
+SELECT e.event_id, e.user_id, e.product_id, u.join_date, u.email, u.user_segment AS profile_segment,
+       p.product_name AS catalog_name, p.category AS catalog_category, p.price AS catalog_price, p.stock
+FROM shop_events e LEFT JOIN shop_users u ON e.user_id = u.user_id
+LEFT JOIN catalog_products p ON e.product_id = p.product_id
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT event_id, CASE WHEN event_type IS NULL OR event_type = '' THEN 'unknown' ELSE event_type END AS event_type,
+       coalesce(product_name, 'Unknown') AS product_name,
+       CAST(coalesce(total_amount, 0) AS DECIMAL(10,2)) AS total_amount
+FROM shop_events
+"""
+
+RECENT_EVENTS_SQL = """
+SELECT event_id, event_time, event_type, user_id FROM shop_events
+WHERE event_time BETWEEN TIMESTAMPTZ '2026-03-13 19:25:00+00' AND TIMESTAMPTZ '2026-03-13 19:30:00+00'
+"""
