@@ -434,7 +434,7 @@ def streaming_metrics_job(spark, folder):
     return jobs.streaming_metrics_job(spark, lambda: _event_stream(spark, folder), run)
 
 
-def late_event_drop(spark, folder, files: int = 16):
+def late_event_drop(spark, folder, files: int = 8):
     """Replay events in arrival order, a file per trigger, behind a 10-second watermark."""
     run = run_folder(spark, "late_event_drop")
     history.write_replay_files(_events(spark, folder), f"{run}/replay", files, order="ingested_at")
