@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.config import ensure_checkpoint_dir
 from clickflow.functions.numeric import ratio_half_up
 from clickflow.operators.events import PURCHASE, SESSION_END, event_date
 from clickflow.operators.reference_sql import STORED, pct, utc_date
@@ -230,14 +231,17 @@ def co_purchased_products(stored: DataFrame) -> DataFrame:
     come from each basket's own (short) product list, never from joining
     orders with each other, and are summed with map-side combining.  Support
     is the pair's order count over all orders with items; the single-row
-    total enters as a scalar subquery (one value computed once).
+    total enters as a scalar subquery (one value computed once).  The basket
+    counts feed three branches, so they are checkpointed once to the shared
+    checkpoint folder instead of being recomputed from the events.
     """
     orders = (
         stored.filter((F.col("event_type") == PURCHASE) & (F.size("items") > 0))
         .select(F.array_sort(F.array_distinct(F.filter(
             F.transform("items", lambda x: x["product_id"]), lambda p: p.isNotNull()))).alias("basket"))
     )
-    baskets = orders.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(stored.sparkSession)
+    baskets = orders.groupBy("basket").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = baskets.agg(F.sum("n"))
     singles = (
         baskets.select(F.explode("basket").alias("product_id"), "n")

@@ -219,7 +219,7 @@ def gap_sessions(stored: DataFrame, gap_minutes: int = 30, bucket_seconds: int =
        event count - is ordered per user to flag buckets that open a new
        session and number the sessions with a running sum.
     3. Events are joined back on (user, bucket), which spreads a busy
-       account over all its buckets, and aggregated per gap session.
+       account over all its buckets, and aggregated once per gap session.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     ev = (
@@ -229,26 +229,22 @@ def gap_sessions(stored: DataFrame, gap_minutes: int = 30, bucket_seconds: int =
                 .alias("bucket"))
     )
     buckets = ev.groupBy("user_id", "bucket").agg(
-        F.min("event_time").alias("b_first"), F.max("event_time").alias("b_last"),
-        F.count(F.lit(1)).alias("b_events"),
-    )
+        F.min("event_time").alias("b_first"), F.max("event_time").alias("b_last"))
     per_user = Window.partitionBy("user_id").orderBy("bucket")
     prev_last = F.lag("b_last").over(per_user)
     opens = prev_last.isNull() | (
         (F.unix_micros("b_first") - F.unix_micros(prev_last)) > F.lit(gap_us))
     numbered = buckets.withColumn("_opens", opens.cast("int")).withColumn(
         "gap_no", F.sum("_opens").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast("int"))
-    sessions = numbered.groupBy("user_id", "gap_no").agg(
-        F.min("b_first").alias("session_start"), F.max("b_last").alias("session_end"),
-        F.sum("b_events").cast("long").alias("events"),
-    )
-    upstream = (
-        ev.join(numbered.select("user_id", "bucket", "gap_no"), ["user_id", "bucket"])
-        .groupBy("user_id", "gap_no").agg(F.countDistinct("session_id").alias("upstream_sessions"))
+        .cast("int")).select("user_id", "bucket", "gap_no")
+    return (
+        ev.join(numbered, ["user_id", "bucket"])
+        .groupBy("user_id", "gap_no")
+        .agg(
+            F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("events"), F.countDistinct("session_id").alias("upstream_sessions"),
+        )
     )
-    return sessions.join(upstream, ["user_id", "gap_no"]).select(
-        "user_id", "gap_no", "session_start", "session_end", "events", "upstream_sessions")
 
 
 GAP_SESSIONS_SQL = f"""

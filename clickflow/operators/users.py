@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.numeric import percent
@@ -42,7 +42,7 @@ def user_rfm(stored: DataFrame, as_of=dt.date(2026, 3, 16), buckets: int = 5) ->
     ranked = global_rank(users, [F.col("frequency").asc(), F.col("user_id").asc()], "_rf")
     ranked = global_rank(ranked, [F.col("monetary").asc(), F.col("user_id").asc()], "_rm")
     ranked = global_rank(ranked, [F.col("recency_days").desc(), F.col("user_id").asc()], "_rr")
-    total = users.agg(F.count(F.lit(1))).scalar()
+    total = ranked.agg(F.count(F.lit(1))).scalar()
 
     def score(rank_col: str):
         return (F.lit(1) + F.floor(F.lit(buckets) * (F.col(rank_col) - 1) / total)).cast("int")
@@ -74,14 +74,12 @@ def weekly_retention(stored: DataFrame) -> DataFrame:
     """Share of each first-activity week's users active in each later week (weeks start Monday)."""
     week = F.to_date(F.date_trunc("week", "event_time"))
     active = _known_users(stored).select("user_id", week.alias("week")).distinct()
-    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
-    offsets = (
-        active.join(cohorts, "user_id")
-        .groupBy("cohort_week",
-                 (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
-        .agg(F.count(F.lit(1)).alias("active_users"))
-    )
+    # One row per user and week: a per-user window holds at most one row per week.
+    with_cohort = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    offsets = with_cohort.groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = offsets.filter(F.col("week_offset") == 0).select("cohort_week", F.col("active_users").alias("cohort_users"))
     return offsets.join(sizes, "cohort_week").select(
         "cohort_week", "week_offset", "cohort_users", "active_users",
         percent(F.col("active_users"), F.col("cohort_users")).alias("retention"),
@@ -106,8 +104,8 @@ def new_vs_returning_users(stored: DataFrame) -> DataFrame:
     """Per date: active users split into first-day and returning users, and purchasing users."""
     daily = _known_users(stored).groupBy("user_id", event_date().alias("event_date")).agg(
         F.bool_or(F.col("event_type") == PURCHASE).alias("purchased"))
-    first = daily.groupBy("user_id").agg(F.min("event_date").alias("first_date"))
-    joined = daily.join(first, "user_id")
+    # One row per user and day: a per-user window holds at most one row per day.
+    joined = daily.withColumn("first_date", F.min("event_date").over(Window.partitionBy("user_id")))
     out = joined.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.count_if(F.col("event_date") == F.col("first_date")).cast("long").alias("new_users"),
