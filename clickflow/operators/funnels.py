@@ -192,3 +192,43 @@ SELECT CAST(stage_no AS INTEGER) AS stage_no, stage, count,
 FROM r
 """
 
+
+
+def session_funnel_by_device(stored: DataFrame) -> DataFrame:
+    """Per session date and device: sessions reaching each stage, counted by session.
+
+    The event funnels count events, so one shopper viewing ten products
+    counts ten times; this one counts each session once per stage it
+    reached.  A session's date and device are those of its earliest event
+    (ties: smallest event id).
+    """
+    per_session = stored.groupBy("session_id").agg(
+        F.min(F.struct("event_time", "event_id", "device")).alias("_first"),
+        *[F.bool_or(F.col("event_type") == t).alias(t) for t in
+          (PRODUCT_VIEW, ADD_TO_CART, CHECKOUT_START, PURCHASE)],
+    )
+    out = per_session.groupBy(
+        F.to_date("_first.event_time").alias("session_date"), F.col("_first.device").alias("device"),
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col(PRODUCT_VIEW)).cast("long").alias("viewed"),
+        F.count_if(F.col(ADD_TO_CART)).cast("long").alias("carted"),
+        F.count_if(F.col(CHECKOUT_START)).cast("long").alias("checked_out"),
+        F.count_if(F.col(PURCHASE)).cast("long").alias("purchased"),
+    )
+    return out.withColumn("conversion", percent(F.col("purchased"), F.col("sessions")))
+
+
+SESSION_FUNNEL_BY_DEVICE_SQL = f"""
+WITH {STORED}, s AS (
+  SELECT session_id, arg_min_null(event_time, (event_time, event_id)) AS t,
+         arg_min_null(device, (event_time, event_id)) AS device,
+         bool_or(event_type = 'product_view') AS v, bool_or(event_type = 'add_to_cart') AS c,
+         bool_or(event_type = 'checkout_start') AS k, bool_or(event_type = 'purchase') AS p
+  FROM stored GROUP BY 1),
+g AS (SELECT CAST(timezone('UTC', t) AS DATE) AS session_date, device, count(*) AS sessions,
+             count(*) FILTER (WHERE v) AS viewed, count(*) FILTER (WHERE c) AS carted,
+             count(*) FILTER (WHERE k) AS checked_out, count(*) FILTER (WHERE p) AS purchased
+      FROM s GROUP BY 1, 2)
+SELECT *, {pct('purchased', 'sessions')} AS conversion FROM g
+"""

@@ -201,6 +201,14 @@ def hourly_metrics(spark, folder):
     return rollups.hourly_metrics(_stored(spark, folder))
 
 
+def session_funnel_by_device(spark, folder):
+    return funnels.session_funnel_by_device(_stored(spark, folder))
+
+
+def hourly_rollup_reconciliation(spark, folder):
+    return rollups.hourly_rollup_reconciliation(_stored(spark, folder))
+
+
 def top_products_daily(spark, folder):
     return rollups.top_products_daily(
         rollups.daily_product_metrics(_stored(spark, folder), tables.catalog_products(spark, folder)))
