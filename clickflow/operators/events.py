@@ -119,14 +119,6 @@ def fill_defaults(events: DataFrame) -> DataFrame:
     )
 
 
-FLAT_COLUMNS = (
-    "event_id", "event_time", "event_type", "session_id", "user_id", "user_name",
-    "user_segment", "device", "city", "country", "product_id", "product_name",
-    "product_price", "product_category", "order_id", "total_amount", "payment_method",
-    "session_duration_seconds", "exit_reason",
-)
-
-
 def flatten_events(events: DataFrame) -> DataFrame:
     """The flat stored layout: location lifted to city and country, reason as exit_reason.
 

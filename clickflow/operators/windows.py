@@ -108,19 +108,6 @@ def trending_products(events: DataFrame, width: str = "5 minutes", slide: str =
     return rank_in_windows(counts, k)
 
 
-def top_view_groups(events: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` (product_id, name, category) groups by product views, ties by the group, NULLs first."""
-    order = [F.col("view_count").desc(), F.col("product_id").asc_nulls_first(),
-             F.col("product_name").asc_nulls_first(), F.col("product_category").asc_nulls_first()]
-    counts = (
-        events.filter(F.col("event_type") == PRODUCT_VIEW)
-        .groupBy("product_id", "product_name", "product_category")
-        .agg(F.count(F.lit(1)).alias("view_count"))
-    )
-    return rank_sorted(counts, order, k).select(
-        "rank", "product_id", "product_name", "product_category", "view_count")
-
-
 def rank_sorted(counts: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` numbered 1..k (top-k first, then a k-row window)."""
     top = counts.orderBy(*order).limit(k)

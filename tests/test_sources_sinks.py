@@ -90,3 +90,25 @@ def test_publish_rows_shape(spark, sf001):
     rows = metrics.publish_rows(snapshot, dt.datetime(2026, 3, 10, 12, 0)).collect()
     assert {r.metric_key for r in rows} == set(metrics.SNAPSHOT_KEYS.values())
     assert all(r.expires_at > r.updated_at for r in rows)
+
+
+def test_filters_keep_exact_types_and_present_values(spark, odd_folder):
+    from clickflow.operators.events import filter_event_type, filter_present
+    events = shop_events(spark, odd_folder)
+    views = filter_event_type(events, "product_view")
+    assert views.filter(F.col("event_type") != "product_view").count() == 0
+    assert views.count() == events.filter("event_type = 'product_view'").count()
+    users = filter_present(events, "user_id")
+    assert users.count() == events.filter("user_id IS NOT NULL AND user_id <> ''").count()
+
+
+def test_export_tables_and_views(spark, odd_folder):
+    from clickflow.sources.tables import TABLES, register_views, table_path
+    target = run_folder(spark, "export-tables")
+    written = files.export_tables(spark, {t: table_path(odd_folder, t) for t in TABLES}, target, fmt="json")
+    assert len(written) == len(TABLES)
+    assert spark.read.json(f"{target}/catalog_products").count() == \
+        spark.read.parquet(table_path(odd_folder, "catalog_products")).count()
+    register_views(spark, odd_folder)
+    assert spark.sql("SELECT count(*) FROM shop_users").collect()[0][0] == \
+        spark.read.parquet(table_path(odd_folder, "shop_users")).count()
