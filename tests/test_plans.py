@@ -4,16 +4,21 @@ SQL views, streaming jobs, and exact helpers on small rows built here."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import pathlib
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickflow.config import run_folder
-from clickflow.operators import funnels, messages, rollups, sessions
+from clickflow.operators import funnels, messages, rollups, sessions, windows
 from clickflow.operators.events import stored_events
 from clickflow.operators.ranking import global_rank
 from clickflow.plans import history, over_tables, sql_views
 from clickflow.sources.tables import event_messages, shop_events, table_path
+from clickflow.streaming import metrics as stream_metrics
+from clickflow.streaming.runner import file_stream
 
 
 def _same_rows(a, b):
@@ -130,3 +135,31 @@ def test_rollups_reconcile_with_reports(spark, odd_folder):
     per_day = stored.groupBy(F.to_date("event_time").alias("d")).agg(F.count(F.lit(1)).alias("n"))
     _same_rows(hourly, per_day)
     assert daily.count() == per_day.count()
+
+
+def test_reports_over_materialized_stored_events(spark, odd_folder):
+    path = f"{run_folder(spark, 'stored')}/events"
+    history.materialize_stored_events(shop_events(spark, odd_folder), path)
+    table = history.read_stored_events(spark, path)
+    on_the_fly = stored_events(shop_events(spark, odd_folder))
+    for report in (funnels.funnel_all_time, rollups.daily_conversion_funnel, sessions.session_summary):
+        _same_rows(report(table), report(on_the_fly))
+
+
+def test_streaming_metric_resumes_from_its_checkpoint(spark, odd_folder):
+    events = shop_events(spark, odd_folder)
+    run = run_folder(spark, "resume")
+    history.write_replay_files(events, f"{run}/all", 4, order="ingested_at")
+    parts = sorted(f.name for f in pathlib.Path(f"{run}/all").glob("part-*.parquet"))
+    source = f"{run}/source"
+    os.makedirs(source)
+    for name in parts[:2]:
+        shutil.copy(f"{run}/all/{name}", f"{source}/{name}")
+    folder = f"{run}/job"
+    first = stream_metrics.revenue_per_minute(file_stream(spark, source, events.schema), folder).count()
+    for name in parts[2:]:
+        shutil.copy(f"{run}/all/{name}", f"{source}/{name}")
+    # A restart with the same checkpoint reads only the new files and updates the same result.
+    final = stream_metrics.revenue_per_minute(file_stream(spark, source, events.schema), folder)
+    _same_rows(final, windows.revenue_per_minute(events))
+    assert final.count() >= first
