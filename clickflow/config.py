@@ -53,6 +53,16 @@ def apply_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint).
+
+    Set this before a query's first start; a checkpoint keeps the provider
+    it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "clickflow") -> SparkSession:
     """A local session for development runs; clusters build their own."""
     spark = (

@@ -8,8 +8,12 @@ Exact distinct counts per window are kept as state per (window, id): the
 stream counts rows per window and user (or session), and the final table
 folds those rows per window.  State is spread over many keys instead of one
 growing set per window, so a busy minute does not become one huge state
-row.  No watermark is set on these queries, so no row is ever dropped as
-late; state is bounded by the number of windows and ids seen.
+row.  By default no watermark is set, so no row is ever dropped as late
+and state grows with the windows and ids seen (right for replaying a
+finite history).  On an endless stream pass ``lateness`` (for example
+``"72 hours"``): windows older than the watermark are then evicted from
+state, and rows arriving later than that are dropped.  Large state belongs
+in the RocksDB state store (``clickflow.config.use_rocksdb_state``).
 """
 
 from __future__ import annotations
@@ -38,10 +42,15 @@ def _schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
+def with_lateness(stream: DataFrame, lateness: str | None) -> DataFrame:
+    """Add an event-time watermark when an allowed lateness is given."""
+    return stream.withWatermark("event_time", lateness) if lateness else stream
+
+
 def _per_window_and_id(stream: DataFrame, folder: str, name: str, width: str, id_col: str,
-                       extra: list | None = None) -> DataFrame:
+                       extra: list | None = None, lateness: str | None = None) -> DataFrame:
     """Stream rows counted per (window, id); returns the final (window, id, n, ...) table."""
-    counts = stream.groupBy(window_of(width).alias("w"), F.col(id_col).alias("id")).agg(
+    counts = with_lateness(stream, lateness).groupBy(window_of(width).alias("w"), F.col(id_col).alias("id")).agg(
         F.count(F.lit(1)).alias("n"), *(extra or []))
     flat = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "id", *[c for c in counts.columns if c not in ("w", "id")])
@@ -50,14 +59,17 @@ def _per_window_and_id(stream: DataFrame, folder: str, name: str, width: str, id
     return latest_rows(spark, out, ["window_start", "id"], flat.schema)
 
 
-def active_users_per_minute(stream: DataFrame, folder: str, width: str = "1 minute") -> DataFrame:
-    per_user = _per_window_and_id(stream, folder, "active_users", width, "user_id")
+def active_users_per_minute(stream: DataFrame, folder: str, width: str = "1 minute",
+                            lateness: str | None = None) -> DataFrame:
+    per_user = _per_window_and_id(stream, folder, "active_users", width, "user_id", lateness=lateness)
     return per_user.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("active_users"), F.sum("n").cast("long").alias("total_events"))
 
 
-def event_rate(stream: DataFrame, folder: str, width_seconds: int = 10) -> DataFrame:
-    per_user = _per_window_and_id(stream, folder, "event_rate", f"{width_seconds} seconds", "user_id")
+def event_rate(stream: DataFrame, folder: str, width_seconds: int = 10,
+               lateness: str | None = None) -> DataFrame:
+    per_user = _per_window_and_id(stream, folder, "event_rate", f"{width_seconds} seconds", "user_id",
+                                  lateness=lateness)
     agg = per_user.groupBy("window_start", "window_end").agg(
         F.sum("n").cast("long").alias("event_count"), F.count(F.lit(1)).alias("unique_users"))
     return agg.withColumn("events_per_second",
@@ -84,8 +96,9 @@ def cart_purchase_sessions(stream: DataFrame, folder: str, width: str = "5 minut
         F.count_if(F.col("bought") == 1).cast("long").alias("purchase_sessions"))
 
 
-def revenue_per_minute(stream: DataFrame, folder: str, width: str = "1 minute") -> DataFrame:
-    agg = stream.filter(F.col("event_type") == PURCHASE).groupBy(window_of(width).alias("w")).agg(
+def revenue_per_minute(stream: DataFrame, folder: str, width: str = "1 minute",
+                       lateness: str | None = None) -> DataFrame:
+    agg = with_lateness(stream, lateness).filter(F.col("event_type") == PURCHASE).groupBy(window_of(width).alias("w")).agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
         F.count(F.lit(1)).alias("purchase_count"),
         F.count("total_amount").alias("_n"),

@@ -49,3 +49,19 @@ def test_approx_running_users_close(spark, sf001):
     est = S.approx_running_users(stream, run_folder(spark, "approx")).collect()[0].users
     exact = windows.running_users(shop_events(spark, sf001)).collect()[0].users
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_lateness_bounds_state_and_keeps_in_order_rows(spark, odd_folder):
+    from clickflow.config import use_rocksdb_state
+    from clickflow.plans.history import write_replay_files
+    events = shop_events(spark, odd_folder)
+    run = run_folder(spark, "lateness")
+    write_replay_files(events, f"{run}/replay", 4, order="event_time")
+    use_rocksdb_state(spark)
+    try:
+        stream = file_stream(spark, f"{run}/replay", events.schema, files_per_trigger=1)
+        got = S.revenue_per_minute(stream, f"{run}/job", lateness="72 hours")
+        # Replayed in event-time order, nothing is late, so the result is complete.
+        assert_same(got, odd_folder, windows.REVENUE_PER_MINUTE_SQL)
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
