@@ -163,3 +163,11 @@ def test_streaming_metric_resumes_from_its_checkpoint(spark, odd_folder):
     final = stream_metrics.revenue_per_minute(file_stream(spark, source, events.schema), folder)
     _same_rows(final, windows.revenue_per_minute(events))
     assert final.count() >= first
+
+
+def test_streaming_metrics_job_fills_every_output(spark, odd_folder):
+    rows = {r.output: r.rows for r in over_tables.streaming_metrics_job(spark, odd_folder).collect()}
+    assert set(rows) == {"active_users_per_minute", "revenue_per_minute", "running_top_products",
+                         "running_type_counts", "metric_snapshot", "metric_history"}
+    assert rows["running_top_products"] == 10 and rows["metric_snapshot"] == 3
+    assert all(n > 0 for n in rows.values())
