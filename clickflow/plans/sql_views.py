@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.operators import reports
+from clickflow.operators import funnels, reports
 
 # Half-up hundredths of 100 * n / d for non-negative n, in integers.
 _PCT = "CAST(CAST(((2 * 10000 * {n}) + {d}) DIV (2 * {d}) AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2))"
@@ -48,3 +48,7 @@ def register_report_views(spark: SparkSession, stored: DataFrame, as_of=dt.date(
     spark.sql(CONVERSION_FUNCTION_SQL)
     return ["stored_events", "v_today_summary", "v_last_7_days_trend", "v_top_products",
             "calculate_conversion_rate"]
+
+
+# Querying the table function for 2026-03-13 returns that day's five-stage funnel.
+REPORT_VIEWS_FUNNEL_SQL = funnels.CONVERSION_FUNNEL_SQL
