@@ -171,3 +171,15 @@ def test_streaming_metrics_job_fills_every_output(spark, odd_folder):
                          "running_type_counts", "metric_snapshot", "metric_history"}
     assert rows["running_top_products"] == 10 and rows["metric_snapshot"] == 3
     assert all(n > 0 for n in rows.values())
+
+
+def test_history_load_does_not_depend_on_batch_sizes(spark, odd_folder):
+    run = run_folder(spark, "load-batches")
+    known = shop_events(spark, odd_folder).select("event_id")
+    history.load_backlog(spark, table_path(odd_folder, "event_messages"), f"{run}/one", f"{run}/q1", f"{run}/c1",
+                         known_ids=known)
+    history.write_replay_files(event_messages(spark, odd_folder), f"{run}/arrivals", 4, order="kafka_timestamp")
+    history.load_backlog(spark, f"{run}/arrivals", f"{run}/many", f"{run}/q2", f"{run}/c2", known_ids=known,
+                         files_per_trigger=1)
+    cols = ["event_id", "topic", "event_time", "event_type", "session_id", "user_id"]
+    _same_rows(spark.read.parquet(f"{run}/one").select(*cols), spark.read.parquet(f"{run}/many").select(*cols))
