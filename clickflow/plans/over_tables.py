@@ -6,7 +6,9 @@ runs one report or job over all of their rows and returns the result as a
 DataFrame.  Jobs that write (loads, exports, streaming outputs) write under
 a fresh folder below the session's shared checkpoint folder and return what
 they wrote, read back.  Default parameters (days, thresholds) are the ones
-the shop's dashboards use.
+the shop's dashboards use.  Reading the tables applies the library's session
+settings (UTC session time zone, adaptive execution), since dates and hours
+are taken in UTC.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.config import run_folder
+from clickflow.config import apply_defaults, run_folder
 from clickflow.operators import (
     events as ev, funnels, messages, metrics, orders, products, quality, reports, rollups, sessions,
     traffic, users, windows,
@@ -30,9 +32,15 @@ from clickflow.streaming.runner import file_stream
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
+    apply_defaults(spark)
     return tables.shop_events(spark, folder)
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    apply_defaults(spark)
+    return tables.event_messages(spark, folder)
+
+
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return ev.stored_events(_events(spark, folder))
 
@@ -44,24 +52,24 @@ def _event_stream(spark: SparkSession, folder: str, files_per_trigger: int | Non
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     path = tables.table_path(folder, tables.EVENT_MESSAGES)
-    return file_stream(spark, path, tables.event_messages(spark, folder).schema)
+    return file_stream(spark, path, _messages(spark, folder).schema)
 
 
 # Ingestion and event projections.
 
 def parse_events(spark, folder):
     """Decode each message whose value is a UTF-8 JSON object into typed event columns."""
-    return messages.parse_events(tables.event_messages(spark, folder))
+    return messages.parse_events(_messages(spark, folder))
 
 
 def rejected_messages(spark, folder):
     """Messages that cannot be stored, each with its sorted reasons and the raw text."""
-    return messages.rejected_messages(tables.event_messages(spark, folder))
+    return messages.rejected_messages(_messages(spark, folder))
 
 
 def new_events(spark, folder):
     """Decoded messages whose event id is not stored yet; the first arrival wins."""
-    return messages.new_events(tables.event_messages(spark, folder), _events(spark, folder))
+    return messages.new_events(_messages(spark, folder), _events(spark, folder))
 
 
 def flatten_events(spark, folder):
@@ -95,7 +103,7 @@ def recent_events(spark, folder, as_of=dt.datetime(2026, 3, 13, 19, 30, 0)):
 
 def delivery_stats(spark, folder):
     """Per topic: messages, empty payloads, payload megabytes and messages per second."""
-    return messages.delivery_stats(tables.event_messages(spark, folder))
+    return messages.delivery_stats(_messages(spark, folder))
 
 
 def history_load(spark, folder):
@@ -436,6 +444,7 @@ def metric_history(spark, folder):
 
 def metric_lookup(spark, folder):
     """The dashboard's view of the metric store at a time, with defaults for unusable keys."""
+    apply_defaults(spark)
     return metrics.metric_lookup(tables.metric_store(spark, folder))
 
 

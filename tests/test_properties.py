@@ -89,3 +89,13 @@ def test_price_orders_edges(spark):
     assert got["p2"].shipping == Decimal("0.00") and got["p2"].total_matches
     assert got["p3"].tax == Decimal("0.80") and got["p3"].total_matches
     assert got["p4"].total is None and got["p4"].total_matches is None
+
+
+def test_jobs_report_in_utc_whatever_the_session_zone(spark, sf001):
+    from clickflow.plans import over_tables
+    from tests.compare import assert_same
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(over_tables.hourly_traffic(spark, sf001), sf001, reports.HOURLY_TRAFFIC_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
