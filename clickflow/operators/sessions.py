@@ -380,3 +380,39 @@ def session_purchase_flags(stored: DataFrame) -> DataFrame:
     """Sessions holding at least one purchase event (one row each)."""
     return stored.filter(F.col("event_type") == PURCHASE).select("session_id").distinct()
 
+
+
+def checkout_shipping_conversion(stored: DataFrame) -> DataFrame:
+    """Per shipping method chosen at a session's latest checkout: sessions, purchases, revenue.
+
+    Shows whether the delivery option picked at checkout goes with
+    finishing the order.  Sessions without a checkout are left out; a NULL
+    method forms its own group.
+    """
+    per_session = stored.groupBy("session_id").agg(
+        F.max(F.when(F.col("event_type") == CHECKOUT_START,
+                     F.struct("event_time", "shipping_method"))).alias("_last"),
+        F.bool_or(F.col("event_type") == PURCHASE).alias("purchased"),
+        F.sum(F.when(F.col("event_type") == PURCHASE, F.col("total_amount"))).alias("revenue"),
+    ).filter(F.col("_last").isNotNull())
+    out = per_session.groupBy(F.col("_last.shipping_method").alias("shipping_method")).agg(
+        *_conversion_columns())
+    return out.select(
+        "shipping_method", "sessions", "purchasing_sessions",
+        percent(F.col("purchasing_sessions"), F.col("sessions")).alias("conversion"), "revenue")
+
+
+CHECKOUT_SHIPPING_CONVERSION_SQL = f"""
+WITH {STORED}, s AS (
+  SELECT session_id,
+         arg_max_null(shipping_method, (event_time, shipping_method)) FILTER (WHERE event_type = 'checkout_start') AS shipping_method,
+         count(*) FILTER (WHERE event_type = 'checkout_start') AS checkouts,
+         bool_or(event_type = 'purchase') AS purchased,
+         sum(total_amount) FILTER (WHERE event_type = 'purchase') AS revenue
+  FROM stored GROUP BY 1),
+g AS (SELECT shipping_method, count(*) AS sessions, count(*) FILTER (WHERE purchased) AS purchasing_sessions,
+             CAST(coalesce(sum(revenue), 0) AS DECIMAL(20,2)) AS revenue
+      FROM s WHERE checkouts > 0 GROUP BY 1)
+SELECT shipping_method, sessions, purchasing_sessions, {pct('purchasing_sessions', 'sessions')} AS conversion, revenue
+FROM g
+"""

@@ -317,6 +317,11 @@ def checkout_abandonment_report(spark, folder):
     return sessions.checkout_abandonment_report(_stored(spark, folder))
 
 
+def checkout_shipping_conversion(spark, folder):
+    """Per shipping method chosen at a session's latest checkout: sessions, purchases, revenue."""
+    return sessions.checkout_shipping_conversion(_stored(spark, folder))
+
+
 def order_lines(spark, folder):
     """One row per purchased item with ``line_subtotal = round(price * quantity, 2)``."""
     return orders.order_lines(_stored(spark, folder)).drop("event_time")

@@ -19,6 +19,8 @@ CASES = {
     "referrer_conversion": (sessions.referrer_conversion, sessions.REFERRER_CONVERSION_SQL),
     "checkout_abandonment_report": (sessions.checkout_abandonment_report,
                                     sessions.CHECKOUT_ABANDONMENT_REPORT_SQL),
+    "checkout_shipping_conversion": (sessions.checkout_shipping_conversion,
+                                     sessions.CHECKOUT_SHIPPING_CONVERSION_SQL),
 }
 
 
