@@ -183,3 +183,16 @@ def test_history_load_does_not_depend_on_batch_sizes(spark, odd_folder):
                          files_per_trigger=1)
     cols = ["event_id", "topic", "event_time", "event_type", "session_id", "user_id"]
     _same_rows(spark.read.parquet(f"{run}/one").select(*cols), spark.read.parquet(f"{run}/many").select(*cols))
+
+
+def test_cohort_refresh_keeps_untouched_users(spark, odd_folder):
+    from clickflow.plans import rollups as rollup_plan
+    from clickflow.sources.tables import catalog_products
+    stored = stored_events(shop_events(spark, odd_folder))
+    folder = run_folder(spark, "cohorts")
+    products = catalog_products(spark, odd_folder)
+    first_user = stored.filter("user_id <> ''").select("user_id").orderBy("user_id").limit(1)
+    rollup_plan.refresh_rollups(spark, stored, products, stored, folder)
+    rollup_plan.refresh_rollups(spark, stored, products, stored.join(first_user, "user_id", "left_semi"), folder)
+    latest = rollup_plan.latest_cohorts(spark, f"{folder}/user_cohorts")
+    _same_rows(latest, rollups.user_cohorts(stored))
