@@ -126,3 +126,41 @@ SELECT event_date, count(*) AS active_users, count(*) FILTER (WHERE event_date =
        count(*) FILTER (WHERE purchased) AS purchasing_users
 FROM d JOIN f USING (user_id) GROUP BY 1
 """
+
+
+def repeat_purchase_interval(stored: DataFrame) -> DataFrame:
+    """Per week of first purchase: repeat buyers, their purchases and the mean days between purchases.
+
+    A buyer's mean gap between consecutive purchases is ``(last - first) /
+    (purchases - 1)``, so it needs only the first and last purchase time and
+    the count per user - a single aggregation, with no per-user ordering
+    that would put one busy account's purchases into one task.  Only users
+    with two or more purchases count.
+    """
+    per_user = (
+        _known_users(stored).filter(F.col("event_type") == PURCHASE)
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .filter(F.col("n") >= 2)
+    )
+    gap_days = (F.unix_micros("last") - F.unix_micros("first")) / (F.col("n") - 1) / F.lit(86_400_000_000)
+    return (
+        per_user.groupBy(F.to_date(F.date_trunc("week", "first")).alias("cohort_week"))
+        .agg(
+            F.count(F.lit(1)).alias("repeat_buyers"),
+            F.sum("n").cast("long").alias("purchases"),
+            F.avg(gap_days).cast("double").alias("avg_days_between"),
+        )
+    )
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH {STORED}, u AS (
+  SELECT user_id, count(*) AS n, min(event_time) AS first_t, max(event_time) AS last_t
+  FROM stored WHERE event_type = 'purchase' AND user_id IS NOT NULL AND user_id <> '' GROUP BY 1
+  HAVING count(*) >= 2)
+SELECT CAST(date_trunc('week', timezone('UTC', first_t)) AS DATE) AS cohort_week, count(*) AS repeat_buyers,
+       CAST(sum(n) AS BIGINT) AS purchases,
+       avg((epoch_us(last_t) - epoch_us(first_t)) / (n - 1) / 86400000000.0) AS avg_days_between
+FROM u GROUP BY 1
+"""

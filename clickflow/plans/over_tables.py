@@ -362,6 +362,11 @@ def user_rfm(spark, folder):
     return users.user_rfm(_stored(spark, folder))
 
 
+def repeat_purchase_interval(spark, folder):
+    """Per week of first purchase: repeat buyers, their purchases and the mean days between purchases."""
+    return users.repeat_purchase_interval(_stored(spark, folder))
+
+
 def weekly_retention(spark, folder):
     """Share of each first-activity week's users active in each later week (weeks start Monday)."""
     return users.weekly_retention(_stored(spark, folder))

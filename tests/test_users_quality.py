@@ -17,6 +17,8 @@ def _stored(spark, folder):
 CASES = {
     "user_rfm": (lambda s, f: users.user_rfm(_stored(s, f)), users.USER_RFM_SQL),
     "weekly_retention": (lambda s, f: users.weekly_retention(_stored(s, f)), users.WEEKLY_RETENTION_SQL),
+    "repeat_purchase_interval": (lambda s, f: users.repeat_purchase_interval(_stored(s, f)),
+                                 users.REPEAT_PURCHASE_INTERVAL_SQL),
     "new_vs_returning_users": (lambda s, f: users.new_vs_returning_users(_stored(s, f)),
                                users.NEW_VS_RETURNING_USERS_SQL),
     "duplicate_event_report": (lambda s, f: quality.duplicate_event_report(shop_events(s, f)),
