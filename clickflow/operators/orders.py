@@ -290,3 +290,38 @@ SELECT pr.product_a, pr.product_b, pr.orders, CAST(pr.orders AS DOUBLE) / n.all_
        oa.c AS orders_a, ob.c AS orders_b
 FROM pr, n, one oa, one ob WHERE oa.product_id = pr.product_a AND ob.product_id = pr.product_b
 """
+
+
+def basket_size_distribution(stored: DataFrame) -> DataFrame:
+    """Per purchase date and basket size (distinct products in the order): orders, units, share of the day.
+
+    Sizes are counted inside each purchase's own item list; the day's share
+    is taken over the aggregated (date, size) rows, a handful per day.
+    """
+    baskets = (
+        stored.filter((F.col("event_type") == PURCHASE) & (F.size("items") > 0))
+        .select(
+            event_date().alias("event_date"),
+            F.size(F.array_distinct(F.filter(F.transform("items", lambda x: x["product_id"]),
+                                             lambda p: p.isNotNull()))).alias("distinct_products"),
+            F.aggregate("items", F.lit(0).cast("long"),
+                        lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)).cast("long")).alias("units"),
+        )
+    )
+    sizes = baskets.groupBy("event_date", "distinct_products").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").cast("long").alias("units"))
+    day_orders = F.sum("orders").over(Window.partitionBy("event_date"))
+    return sizes.withColumn("share_of_day", ratio_half_up(F.col("orders"), day_orders, factor=100))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {STORED}, b AS (
+  SELECT {utc_date()} AS event_date,
+         CAST(len(list_distinct(list_filter([x.product_id FOR x IN items], lambda p: p IS NOT NULL))) AS INTEGER)
+           AS distinct_products,
+         CAST(list_sum([coalesce(x.quantity, 0) FOR x IN items]) AS BIGINT) AS units
+  FROM stored WHERE event_type = 'purchase' AND len(items) > 0),
+s AS (SELECT event_date, distinct_products, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units
+      FROM b GROUP BY 1, 2)
+SELECT *, {pct('orders', 'sum(orders) OVER (PARTITION BY event_date)')} AS share_of_day FROM s
+"""

@@ -352,6 +352,11 @@ def payment_method_mix(spark, folder):
     return orders.payment_method_mix(_stored(spark, folder))
 
 
+def basket_size_distribution(spark, folder):
+    """Per purchase date and basket size: orders, units and share of the day's orders."""
+    return orders.basket_size_distribution(_stored(spark, folder))
+
+
 def co_purchased_products(spark, folder):
     """Pairs of products bought in the same order, with order counts and support."""
     return orders.co_purchased_products(_stored(spark, folder))
