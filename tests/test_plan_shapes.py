@@ -22,7 +22,8 @@ BATCH_QUERIES = [
     "traffic_baseline_anomalies", "cart_abandonment", "current_revenue", "metric_snapshot_upsert",
     "metric_history", "metric_lookup", "parse_events", "rejected_messages", "new_events", "flatten_events",
     "route_events", "enrich_events", "fill_defaults", "recent_events", "delivery_stats", "event_replay",
-    "session_funnel_by_device", "hourly_rollup_reconciliation",
+    "session_funnel_by_device", "hourly_rollup_reconciliation", "checkout_shipping_conversion",
+    "repeat_purchase_interval", "basket_size_distribution",
 ]
 
 
