@@ -89,10 +89,11 @@ def filter_recent(events: DataFrame, as_of, span: str = "5 minutes",
 
 
 def filter_dates(events: DataFrame, start, end=None, column: str = "event_time") -> DataFrame:
-    """Keep one day (``end`` omitted means ``start`` only when ``end == start``) or a range.
+    """Keep events dated ``start`` or later, or (with ``end``) between the two dates, both included.
 
-    The bounds are turned into a timestamp range so the predicate reaches
-    the Parquet scan as min/max statistics.
+    The dates become a timestamp range, so on a table without copies the
+    predicate reaches the Parquet scan and skips row groups by their
+    min/max statistics.
     """
     lo = F.lit(start).cast("date").cast("timestamp")
     if end is None:
