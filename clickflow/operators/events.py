@@ -97,9 +97,23 @@ def filter_dates(events: DataFrame, start, end=None, column: str = "event_time")
     """
     lo = F.lit(start).cast("date").cast("timestamp")
     if end is None:
-        return events.filter(F.col(column) >= lo)
-    hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp")
-    return events.filter((F.col(column) >= lo) & (F.col(column) < hi))
+        kept = events.filter(F.col(column) >= lo)
+    else:
+        hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp")
+        kept = events.filter((F.col(column) >= lo) & (F.col(column) < hi))
+    return prune_dates(kept, start, end) if column == "event_time" else kept
+
+
+def prune_dates(events: DataFrame, start, end=None) -> DataFrame:
+    """Also filter on ``event_date`` when the input has it (a date-partitioned event
+    table), so whole partitions outside the dates are never listed or read."""
+    if "event_date" not in events.columns:
+        return events
+    d = F.col("event_date")
+    keep = d >= F.lit(start).cast("date")
+    if end is not None:
+        keep = keep & (d <= F.lit(end).cast("date"))
+    return events.filter(keep)
 
 
 def filter_present(events: DataFrame, column: str) -> DataFrame:

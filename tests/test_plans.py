@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickflow.config import run_folder
-from clickflow.operators import funnels, messages, rollups, sessions, windows
+from clickflow.operators import funnels, messages, reports, rollups, sessions, windows
 from clickflow.operators.events import stored_events
 from clickflow.operators.ranking import global_rank
 from clickflow.plans import history, over_tables, sql_views
@@ -142,8 +142,11 @@ def test_reports_over_materialized_stored_events(spark, odd_folder):
     history.materialize_stored_events(shop_events(spark, odd_folder), path)
     table = history.read_stored_events(spark, path)
     on_the_fly = stored_events(shop_events(spark, odd_folder))
-    for report in (funnels.funnel_all_time, rollups.daily_conversion_funnel, sessions.session_summary):
+    for report in (funnels.funnel_all_time, rollups.daily_conversion_funnel, sessions.session_summary,
+                   funnels.conversion_funnel, reports.day_summary, reports.daily_trend):
         _same_rows(report(table), report(on_the_fly))
+    plan = reports.day_summary(table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
 def test_streaming_metric_resumes_from_its_checkpoint(spark, odd_folder):
