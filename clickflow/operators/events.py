@@ -9,6 +9,7 @@ that view.
 
 from __future__ import annotations
 
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +86,11 @@ def filter_recent(events: DataFrame, as_of, span: str = "5 minutes",
     """Keep events with ``as_of - span <= time <= as_of`` (both ends included)."""
     end = ts_literal(as_of)
     start = end - F.expr(f"INTERVAL {span}")
-    return events.filter(F.col(column).between(start, end))
+    kept = events.filter(F.col(column).between(start, end))
+    if column != "event_time" or "event_date" not in events.columns:
+        return kept
+    # Both bounds are constant expressions, folded before partition pruning.
+    return kept.filter(F.col("event_date").between(F.to_date(start), F.to_date(end)))
 
 
 def filter_dates(events: DataFrame, start, end=None, column: str = "event_time") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.time import ts_literal
-from clickflow.operators.events import event_date
+from clickflow.operators.events import event_date, prune_dates
 from clickflow.operators.products import SKETCH_RSD
 from clickflow.operators.reference_sql import STORED
 
@@ -29,8 +29,9 @@ def hourly_volume(stored: DataFrame, start: dt.datetime = RANGE_START,
     """Events and distinct users for every hour of ``[start, end)``, 0 for empty hours."""
     lo = ts_literal(start)
     hi = ts_literal(end)
+    last_day = (end - dt.timedelta(microseconds=1)).date()
     counts = (
-        stored.filter((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+        prune_dates(stored.filter((F.col("event_time") >= lo) & (F.col("event_time") < hi)), start.date(), last_day)
         .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
     )

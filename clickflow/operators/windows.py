@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.numeric import half_up_sql, money_mean, per_second, percent, ratio_half_up
 from clickflow.functions.time import ts_literal
-from clickflow.operators.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
+from clickflow.operators.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, prune_dates
 from clickflow.operators.reference_sql import STORED, pct
 
 
@@ -139,8 +139,9 @@ def current_revenue(events: DataFrame, as_of=dt.datetime(2026, 3, 13, 19, 30, 30
     """Purchase revenue of the one-minute window holding ``as_of`` (0.00 when it has none)."""
     start = F.date_trunc("minute", ts_literal(as_of))
     in_window = (F.col("event_time") >= start) & (F.col("event_time") < start + F.expr("INTERVAL 1 MINUTE"))
+    day = dt.date.fromisoformat(str(as_of)[:10])
     return (
-        events.filter(in_window & (F.col("event_type") == PURCHASE))
+        prune_dates(events.filter(in_window & (F.col("event_type") == PURCHASE)), day, day)
         .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
         .select(start.alias("window_start"), "revenue")
     )

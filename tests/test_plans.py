@@ -199,3 +199,16 @@ def test_cohort_refresh_keeps_untouched_users(spark, odd_folder):
     rollup_plan.refresh_rollups(spark, stored, products, stored.join(first_user, "user_id", "left_semi"), folder)
     latest = rollup_plan.latest_cohorts(spark, f"{folder}/user_cohorts")
     _same_rows(latest, rollups.user_cohorts(stored))
+
+
+def test_recent_events_prune_partitions(spark, odd_folder):
+    path = f"{run_folder(spark, 'stored-recent')}/events"
+    history.materialize_stored_events(shop_events(spark, odd_folder), path)
+    table = history.read_stored_events(spark, path)
+    from clickflow.operators.events import filter_recent
+    as_of = dt.datetime(2026, 3, 13, 0, 2, 0)
+    recent = filter_recent(table, as_of, span="2 days")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    want = filter_recent(stored_events(shop_events(spark, odd_folder)), as_of, span="2 days")
+    _same_rows(recent.select("event_id"), want.select("event_id"))
