@@ -416,3 +416,39 @@ g AS (SELECT shipping_method, count(*) AS sessions, count(*) FILTER (WHERE purch
 SELECT shipping_method, sessions, purchasing_sessions, {pct('purchasing_sessions', 'sessions')} AS conversion, revenue
 FROM g
 """
+
+
+def session_entry_paths(stored: DataFrame, steps: int = 3) -> DataFrame:
+    """The most common openings of a session: its first ``steps`` event types, in time order.
+
+    ``row_number() <= steps`` per session keeps only each session's first
+    events (Spark cuts them map-side, so even a huge session sends a few
+    rows); the path is those types joined with ``>`` (ties in time by event
+    id).  Per path: sessions, sessions with a purchase, and conversion.
+    """
+    first = Window.partitionBy("session_id").orderBy("event_time", "event_id")
+    openings = (
+        stored.withColumn("_step", F.row_number().over(first))
+        .filter(F.col("_step") <= steps)
+        .groupBy("session_id")
+        .agg(F.array_sort(F.collect_list(F.struct("_step", "event_type"))).alias("_steps"))
+        .select("session_id", F.concat_ws(">", F.transform("_steps", lambda s: s["event_type"])).alias("path"))
+    )
+    bought = stored.groupBy("session_id").agg(
+        F.bool_or(F.col("event_type") == PURCHASE).alias("purchased"))
+    out = openings.join(bought, "session_id").groupBy("path").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("purchased")).cast("long").alias("purchasing_sessions"))
+    return out.withColumn("conversion", percent(F.col("purchasing_sessions"), F.col("sessions")))
+
+
+SESSION_ENTRY_PATHS_SQL = f"""
+WITH {STORED},
+r AS (SELECT session_id, event_type,
+             row_number() OVER (PARTITION BY session_id ORDER BY event_time, event_id) AS step FROM stored),
+p AS (SELECT session_id, string_agg(event_type, '>' ORDER BY step) AS path FROM r WHERE step <= 3 GROUP BY 1),
+b AS (SELECT session_id, bool_or(event_type = 'purchase') AS purchased FROM stored GROUP BY 1),
+g AS (SELECT path, count(*) AS sessions, count(*) FILTER (WHERE purchased) AS purchasing_sessions
+      FROM p JOIN b USING (session_id) GROUP BY 1)
+SELECT *, {pct('purchasing_sessions', 'sessions')} AS conversion FROM g
+"""

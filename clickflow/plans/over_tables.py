@@ -317,6 +317,11 @@ def checkout_abandonment_report(spark, folder):
     return sessions.checkout_abandonment_report(_stored(spark, folder))
 
 
+def session_entry_paths(spark, folder):
+    """The most common openings of a session (first three event types) with their conversion."""
+    return sessions.session_entry_paths(_stored(spark, folder))
+
+
 def checkout_shipping_conversion(spark, folder):
     """Per shipping method chosen at a session's latest checkout: sessions, purchases, revenue."""
     return sessions.checkout_shipping_conversion(_stored(spark, folder))

@@ -21,6 +21,7 @@ CASES = {
                                     sessions.CHECKOUT_ABANDONMENT_REPORT_SQL),
     "checkout_shipping_conversion": (sessions.checkout_shipping_conversion,
                                      sessions.CHECKOUT_SHIPPING_CONVERSION_SQL),
+    "session_entry_paths": (sessions.session_entry_paths, sessions.SESSION_ENTRY_PATHS_SQL),
 }
 
 
