@@ -325,3 +325,22 @@ s AS (SELECT event_date, distinct_products, count(*) AS orders, CAST(sum(units)
       FROM b GROUP BY 1, 2)
 SELECT *, {pct('orders', 'sum(orders) OVER (PARTITION BY event_date)')} AS share_of_day FROM s
 """
+
+
+def product_affinity_lift(stored: DataFrame) -> DataFrame:
+    """Co-purchased pairs with their lift: how much more often the two are bought together
+    than if the products were bought independently (``support / (support_a * support_b)``)."""
+    pairs = co_purchased_products(stored)
+    all_orders = F.col("orders") / F.col("support")
+    return pairs.select(
+        "product_a", "product_b", "orders", "support",
+        (F.col("orders") * all_orders / (F.col("orders_a") * F.col("orders_b"))).cast("double").alias("lift"),
+    )
+
+
+PRODUCT_AFFINITY_LIFT_SQL = CO_PURCHASED_PRODUCTS_SQL.replace(
+    "SELECT pr.product_a, pr.product_b, pr.orders, CAST(pr.orders AS DOUBLE) / n.all_orders AS support,\n"
+    "       oa.c AS orders_a, ob.c AS orders_b",
+    "SELECT pr.product_a, pr.product_b, pr.orders, CAST(pr.orders AS DOUBLE) / n.all_orders AS support,\n"
+    "       CAST(pr.orders AS DOUBLE) * n.all_orders / (CAST(oa.c AS DOUBLE) * ob.c) AS lift",
+)

@@ -357,6 +357,11 @@ def payment_method_mix(spark, folder):
     return orders.payment_method_mix(_stored(spark, folder))
 
 
+def product_affinity_lift(spark, folder):
+    """Co-purchased pairs with their lift over independent buying."""
+    return orders.product_affinity_lift(_stored(spark, folder))
+
+
 def basket_size_distribution(spark, folder):
     """Per purchase date and basket size: orders, units and share of the day's orders."""
     return orders.basket_size_distribution(_stored(spark, folder))

@@ -24,6 +24,7 @@ BATCH_QUERIES = [
     "route_events", "enrich_events", "fill_defaults", "recent_events", "delivery_stats", "event_replay",
     "session_funnel_by_device", "hourly_rollup_reconciliation", "checkout_shipping_conversion",
     "repeat_purchase_interval", "basket_size_distribution", "session_entry_paths",
+    "product_affinity_lift",
 ]
 
 
