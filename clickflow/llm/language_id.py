@@ -66,6 +66,12 @@ def _automaton(vocabulary: bytes) -> ahocorasick.Automaton:
     return found
 
 
+@lru_cache(maxsize=2)
+def _lengths(vocabulary: bytes) -> np.ndarray:
+    library = _library(vocabulary)
+    return np.array([len(library.id_to_piece(i)) for i in range(library.vocab_size())])
+
+
 def train_languages(docs: DataFrame, vocabulary: bytes, label: str = "lang", smoothing: float = 0.5) -> LanguageModel:
     """Count the pieces of every text with a label; at most vocabulary x languages counts reach the driver.
 
@@ -113,8 +119,7 @@ def train_languages(docs: DataFrame, vocabulary: bytes, label: str = "lang", smo
 
 def word_log_probabilities(words: list[str], vocabulary: bytes, probabilities: np.ndarray) -> np.ndarray:
     """The log-probability of each word in each language, summed over all its segmentations."""
-    library = _library(vocabulary)
-    lengths = np.array([len(library.id_to_piece(i)) for i in range(library.vocab_size())])
+    lengths = _lengths(vocabulary)
     joined = SPACE + SPACE.join(words)
     matches = np.fromiter(chain.from_iterable(_automaton(vocabulary).iter(joined)), np.int64).reshape(-1, 2)
     last, piece = matches.T
@@ -126,7 +131,7 @@ def word_log_probabilities(words: list[str], vocabulary: bytes, probabilities: n
     alone[last[length == 1]] = False
     alone = np.flatnonzero(alone)
     last = np.concatenate((last, alone))
-    piece = np.concatenate((piece, np.full(len(alone), library.unk_id())))
+    piece = np.concatenate((piece, np.full(len(alone), _library(vocabulary).unk_id())))
     length = np.concatenate((length, np.ones(len(alone), np.int64)))
 
     order = np.argsort(last, kind="stable")
@@ -155,7 +160,7 @@ class WordScores(dict):
         self.probabilities = np.frombuffer(probabilities).reshape(-1, languages)
         self.table = np.empty((0, languages))
 
-    def of(self, texts: list[list[str]], most: int = 400_000) -> np.ndarray:
+    def of(self, texts: list[list[str]], most: int = 1_000_000) -> np.ndarray:
         """The scores of all words of the texts, in order."""
         if len(self) > most:
             self.clear()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.config import ensure_checkpoint_dir
-from clickflow.llm.textblock import TextBlock, block_ranges, sequence_hashes, text_blocks
+from clickflow.llm.textblock import TextBlock, block_ranges, distinct, sequence_hashes, text_blocks
 
 ORDER = 4
 SMOOTHING = 0.1
@@ -49,14 +49,17 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
 
     def merged(parts: list[tuple]) -> tuple:
         gram, context, symbol, times = map(np.concatenate, zip(*parts))
-        gram, first, at = np.unique(gram, return_index=True, return_inverse=True)
-        return gram, context[first], symbol[first], np.bincount(at, times).astype(np.int64)
+        order = np.argsort(gram)
+        gram = gram[order]
+        first = np.flatnonzero(np.concatenate((np.ones(min(len(gram), 1), bool), gram[1:] != gram[:-1])))
+        totals = np.add.reduceat(times[order], first) if len(first) else times
+        return gram[first], context[order[first]], symbol[order[first]], totals
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for _, texts in text_blocks(batches):
             _, symbol, gram, context = _grams(texts, order)
-            parts.append(merged([(gram, context, symbol, np.ones(len(gram)))]))
+            parts.append(merged([(gram, context, symbol, np.ones(len(gram), np.int64))]))
             held += len(parts[-1][0])
             if held > HELD_GRAMS:
                 parts = [merged(parts)]
@@ -110,8 +113,8 @@ def score_texts(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataF
 
     def own_grams(part: pa.Table) -> pa.Table:
         texts = part["text"].to_pylist()
-        found = [np.unique(_grams(texts[a:b], order)[2]) for a, b in block_ranges(texts)]
-        grams = np.unique(np.concatenate(found)).view(np.int64)
+        found = [distinct(_grams(texts[a:b], order)[2]) for a, b in block_ranges(texts)]
+        grams = distinct(np.concatenate(found)).view(np.int64)
         return pa.table({"part": np.full(len(grams), part["_part"][0].as_py()), "gram": grams})
 
     def score(part: pa.Table, gains: pa.Table) -> pa.Table:

@@ -30,6 +30,8 @@ THRESHOLD_PERCENT = 75
 #: So many of the most frequent shingles are told to all tasks.  The rest tie for rare, which changes no result.
 FREQUENT_SHINGLES = 100_000
 SIGNATURE_BITS = 512
+#: So many keys of wanted texts are sent to every task.
+BROADCAST_KEYS = 500_000
 
 
 @dataclass
@@ -56,7 +58,8 @@ class ShingleSets:
             text.append(short)
             shingle.append(sequence_hashes(words, first[short], length) ^ np.uint64(length))
         text, shingle = np.concatenate(text), np.concatenate(shingle)
-        order = np.lexsort((shingle, text))
+        order = np.argsort(shingle)
+        order = order[np.argsort(text[order].astype(np.uint16 if len(texts) < 2**16 else np.int64), kind="stable")]
         text, shingle = text[order], shingle[order]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
@@ -150,13 +153,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
         for _, texts in text_blocks(batches):
             sets = ShingleSets.of(texts)
             found = sets.nodes()
-            for i in np.unique(found, return_index=True)[1]:
-                held = sets.shingle[sets.starts[i]:sets.starts[i] + sets.sizes[i]].view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[i:i + 1]), pa.array([held])], ["node", "shingles"])
+            sets = sets.distinct(found)
+            some = np.flatnonzero(sets.sizes)
+            offsets = np.append(sets.starts[some], len(sets.shingle)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[some]), pa.ListArray.from_arrays(offsets, sets.shingle.view(np.int64))], ["node", "shingles"])
 
+    pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = nodes.join(wanted, "node", "left_semi").select("text_key")
+    keys = nodes.join(wanted, "node", "left_semi").select("text_key").checkpoint()
+    if keys.count() <= BROADCAST_KEYS:  # else the texts are shuffled to them
+        keys = F.broadcast(keys)
     texts = docs.select("text").join(keys, F.xxhash64("text") == keys["text_key"], "left_semi")
     sets = texts.mapInArrow(sets_of, "node long, shingles array<long>").groupBy("node").agg(
         F.first("shingles").alias("shingles")).checkpoint()
@@ -167,14 +174,26 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
     return pairs.join(left, "a").join(right, "b").where(100 * common >= threshold * union).select("a", "b")
 
 
-def _can_link(a: str, b: str, threshold: int) -> Column:
-    """Size filter, and what two sets can still share from a common shingle onwards."""
+def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """The pairs that sizes and signatures leave open."""
+    sides = nodes.select("node", "size", "signature")
+    both = pairs.join(sides.alias("x"), F.col("a") == F.col("x.node")).join(
+        sides.alias("y"), F.col("b") == F.col("y.node"))
+    return both.where(_sizes_fit("x", "y", threshold) & _difference_fits("x", "y", threshold)).select("a", "b")
+
+
+def _sizes_fit(a: str, b: str, threshold: int) -> Column:
     smaller, larger = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
+    return 100 * smaller >= threshold * larger
+
+
+def _rests_fit(a: str, b: str, threshold: int) -> Column:
+    """Whether enough shingles follow for a link, when this is the first that two sets share."""
     rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.position"), F.col(f"{b}.size") - F.col(f"{b}.position"))
-    return (100 * smaller >= threshold * larger) & ((100 + threshold) * rest >= threshold * (smaller + larger))
+    return (100 + threshold) * rest >= threshold * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _difference_bound(a: str, b: str, threshold: int) -> Column:
+def _difference_fits(a: str, b: str, threshold: int) -> Column:
     """Whether the signatures leave room for a link: linked sets differ in few shingles."""
     differing = sum(F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i]))
                     for i in range(SIGNATURE_BITS // 64))
@@ -190,7 +209,7 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
         .where("pivot <> last").drop("last").distinct().checkpoint()
     )
     stars = shared.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(stars, docs, nodes, threshold).checkpoint()
+    links = _verified(_plausible(stars, nodes, threshold), docs, nodes, threshold).checkpoint()
     groups = connected_components(links)
 
     # What remains: sets that share a shingle but are not in one group yet.
@@ -210,8 +229,8 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
         other,
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
         & F.when(first, F.col("x.indexed")).otherwise(F.col("y.indexed"))
-        & _can_link("x", "y", threshold) & _difference_bound("x", "y", threshold),
-    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct().checkpoint()
+        & _sizes_fit("x", "y", threshold) & _rests_fit("x", "y", threshold) & _difference_fits("x", "y", threshold),
+    ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     return links.union(_verified(candidates, docs, nodes, threshold))
 
 
@@ -225,8 +244,8 @@ def _grouped(docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     # The first document of a node: the smallest id, rows without one last.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(order).alias("first"), F.first("signature").alias("signature")
-    ).select("node", "first", "signature", "first.text_key").checkpoint()
+        F.min(order).alias("first"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature")
+    ).select("node", "first", "size", "signature", "first.text_key").checkpoint()
     groups = connected_components(_links(docs, nodes, threshold))
     grouped = nodes.join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))

@@ -47,10 +47,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def sequence_hashes(items: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` items that begins at one of ``starts``."""
-    total = np.zeros(len(starts), np.uint64)
+    runs = max(len(items) - length + 1, 0)
+    total = np.zeros(runs, np.uint64)
     for k in range(length):
-        total = total * np.uint64(_BASE) + items[starts + k]
-    return mix(total)
+        total *= np.uint64(_BASE)
+        total += items[k:k + runs]
+    return mix(total[starts])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; sorting beats the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
 class TextBlock:
