@@ -9,6 +9,7 @@ words.  Words are runs of letters, in lower case.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickflow.llm.textblock import text_blocks, with_text_columns
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs like ½ count as word characters of a pattern, but are no letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
 SPACE = "▁"
 #: Longer words are scored in parts of this length, so that their probability stays above zero.
 PART = 30
@@ -158,18 +161,19 @@ class WordScores(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.probabilities = np.frombuffer(probabilities).reshape(-1, languages)
-        self.table = np.empty((0, languages))
+        self.table = np.empty((50_000, languages))
 
     def of(self, texts: list[list[str]], most: int = 1_000_000) -> np.ndarray:
         """The scores of all words of the texts, in order."""
         if len(self) > most:
             self.clear()
-            self.table = self.table[:0]
         new = list(set().union(*texts) - self.keys())
         if new:
-            self.update(zip(new, range(len(self), len(self) + len(new))))
-            self.table = np.concatenate(
-                (self.table, word_log_probabilities(new, self.vocabulary, self.probabilities)))
+            start, end = len(self), len(self) + len(new)
+            if end > len(self.table):
+                self.table = np.concatenate((self.table, np.empty((end, self.table.shape[1]))))
+            self.table[start:end] = word_log_probabilities(new, self.vocabulary, self.probabilities)
+            self.update(zip(new, range(start, end)))
         return self.table[np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)]
 
 
@@ -201,4 +205,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores[some] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         return [pa.array(names, pa.string()), scores]
 
-    return with_text_columns(docs, "lang_pred string, score double", predict)
+    return with_text_columns(docs, "lang_pred string, score double", predict, block_chars=500_000)

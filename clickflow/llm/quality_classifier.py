@@ -45,7 +45,7 @@ def _buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     codes = block.codes.astype(np.uint64)
     place_text = np.repeat(np.arange(block.n), block.lengths + 1)
     for run in CHARACTER_RUNS:
-        starts = np.flatnonzero(place_text[:len(codes) - run] == place_text[run:])  # the last one is a separator
+        starts = np.flatnonzero(place_text[:max(len(codes) - run, 0)] == place_text[run:])  # the last one is a separator
         text.append(place_text[starts])
         bucket.append(sequence_hashes(codes, starts, run) % BUCKETS)
     return np.concatenate(text), np.concatenate(bucket).astype(np.int64)

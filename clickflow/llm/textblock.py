@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-#: Texts are handled in blocks of about this many characters; a longer text is a block of its own.
-BLOCK_CHARS = 1_000_000
+#: Texts are handled in blocks of about this many characters, so that the arrays fit a core's cache.
+#: A longer text is a block of its own.
+BLOCK_CHARS = 60_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)

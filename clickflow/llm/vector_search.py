@@ -36,7 +36,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     lengths = column.value_lengths().to_numpy(zero_copy_only=False)
     flat = column.flatten().to_numpy()
     if (lengths == width).all():
-        return flat.reshape(-1, width)
+        return flat.reshape(len(lengths), width)
     rows = np.repeat(np.arange(len(lengths)), lengths)
     places = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     out = np.zeros((len(lengths), width))
