@@ -37,7 +37,7 @@ def first_write_order():
 TIE_BREAK = ("ingested_at", "device", "product_id", "session_duration_seconds", "user_id")
 
 
-def stored_events(events: DataFrame) -> DataFrame:
+def stored_events(events: DataFrame, whole_rows: bool = False) -> DataFrame:
     """One row per ``event_id``: the copy with the earliest ``ingested_at``.
 
     Shuffles once on ``event_id`` (uniformly spread, so no hot key); a
@@ -46,9 +46,12 @@ def stored_events(events: DataFrame) -> DataFrame:
     are carried through the shuffle.  Copies tied on ``ingested_at`` are
     usually equal; when they are not, the more complete copy wins (non-NULL
     device, product and duration first), then the smaller values, so the
-    choice never depends on file order.
+    choice depends on those columns.  With ``whole_rows`` a hash of all
+    columns settles what is left, so the choice never depends on file order;
+    that reads every column, so it suits writing the stored table once.
     """
-    first = Window.partitionBy("event_id").orderBy(*first_write_order())
+    rest = [F.xxhash64(F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"}))] if whole_rows else []
+    first = Window.partitionBy("event_id").orderBy(*first_write_order(), *rest)
     return (
         events.withColumn("_copy_no", F.row_number().over(first))
         .filter(F.col("_copy_no") == 1)

@@ -251,17 +251,11 @@ def co_purchased_products(stored: DataFrame) -> DataFrame:
         baskets.select(F.explode("basket").alias("product_id"), "n")
         .groupBy("product_id").agg(F.sum("n").alias("orders_one"))
     )
-    idx = F.sequence(F.lit(0), F.size("basket") - 1)
-    pairs = (
+    pairs = (  # the first product, then those after it, so that no row holds all pairs of a basket
         baskets.filter(F.size("basket") >= 2)
-        .select(
-            F.explode(F.flatten(F.transform(idx, lambda i: F.transform(
-                F.slice("basket", i + 2, F.size("basket")),
-                lambda b: F.struct(F.element_at("basket", i + 1).alias("a"), b.alias("b")),
-            )))).alias("pair"),
-            "n",
-        )
-        .groupBy(F.col("pair.a").alias("product_a"), F.col("pair.b").alias("product_b"))
+        .select(F.posexplode("basket").alias("at", "product_a"), "basket", "n")
+        .select("product_a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("product_b"), "n")
+        .groupBy("product_a", "product_b")
         .agg(F.sum("n").alias("orders"))
     )
     a = singles.select(F.col("product_id").alias("product_a"), F.col("orders_one").alias("orders_a"))

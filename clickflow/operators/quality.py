@@ -18,13 +18,16 @@ def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
     """A 128-bit fingerprint of a row's values (two independent 64-bit hashes).
 
     Each column is hashed together with its NULL flag, so a value moving
-    from one column into a NULL neighbour changes the fingerprint.
+    from one column into a NULL neighbour changes the fingerprint.  Nested
+    columns are hashed as JSON that spells out their NULL fields.
     """
     parts = []
-    for name in df.columns:
+    for name, kind in df.dtypes:
         if name in exclude:
             continue
-        parts += [F.col(name), F.col(name).isNull()]
+        nested = kind.startswith(("struct", "array", "map"))
+        value = F.to_json(F.col(name), {"ignoreNullFields": "false"}) if nested else F.col(name)
+        parts += [value, F.col(name).isNull()]
     return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("salt"), *parts).alias("h2"))
 
 

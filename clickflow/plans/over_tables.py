@@ -216,12 +216,13 @@ def sql_report_views(spark, folder):
 
 def daily_user_metrics(spark, folder):
     """Per date and user: sessions, events, views, cart adds, purchases, durations, revenue."""
-    return rollups.daily_user_metrics(_stored(spark, folder))
+    return _written_by_date(spark, "daily_user_metrics", rollups.daily_user_metrics(_stored(spark, folder)))
 
 
 def daily_product_metrics(spark, folder):
     """Per date and product: viewers, views, cart adds, order-line sales, revenue and rates."""
-    return rollups.daily_product_metrics(_stored(spark, folder), tables.catalog_products(spark, folder))
+    return _written_by_date(spark, "daily_product_metrics", rollups.daily_product_metrics(
+        _stored(spark, folder), tables.catalog_products(spark, folder)))
 
 
 def user_cohorts(spark, folder):
@@ -231,12 +232,12 @@ def user_cohorts(spark, folder):
 
 def daily_conversion_funnel(spark, folder):
     """Per date: stage counts, rates over session starts, step drops, revenue and order value."""
-    return rollups.daily_conversion_funnel(_stored(spark, folder))
+    return _written_by_date(spark, "daily_conversion_funnel", rollups.daily_conversion_funnel(_stored(spark, folder)))
 
 
 def hourly_metrics(spark, folder):
     """Per clock hour with events: counts, distinct users and sessions, revenue, events per second."""
-    return rollups.hourly_metrics(_stored(spark, folder))
+    return _hourly_table(spark, _stored(spark, folder))
 
 
 def session_funnel_by_device(spark, folder):
@@ -244,28 +245,49 @@ def session_funnel_by_device(spark, folder):
     return funnels.session_funnel_by_device(_stored(spark, folder))
 
 
+def _written_by_date(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a rollup by date partition, then read the written table back."""
+    path = f"{run_folder(spark, name)}/{name}"
+    rollup_plan.write_by_date(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _hourly_table(spark: SparkSession, stored: DataFrame) -> DataFrame:
+    hourly = rollups.hourly_metrics(stored)
+    dated = hourly.withColumn("metric_date", F.to_date("metric_timestamp"))
+    return _written_by_date(spark, "hourly_metrics", dated).select(hourly.columns)
+
+
 def hourly_rollup_reconciliation(spark, folder):
-    """Per date: hourly-rollup totals against the daily counts, flagging dates that differ."""
-    return rollups.hourly_rollup_reconciliation(_stored(spark, folder))
+    """Per date: the written hourly rollup's totals against fresh counts, flagging dates that differ."""
+    stored = _stored(spark, folder)
+    return rollups.hourly_rollup_reconciliation(_hourly_table(spark, stored), stored)
 
 
 def top_products_daily(spark, folder):
     """Per date, the k products with most views (ties by product id) from the product rollup."""
-    return rollups.top_products_daily(
-        rollups.daily_product_metrics(_stored(spark, folder), tables.catalog_products(spark, folder)))
+    return _written_by_date(spark, "top_products_daily", rollups.top_products_daily(
+        rollups.daily_product_metrics(_stored(spark, folder), tables.catalog_products(spark, folder))))
 
 
-def rollup_refresh(spark, folder, late_seconds: int = 4200):
-    """Load the backlog, then rebuild the rollups for dates touched by new or late events."""
+def rollup_refresh(spark, folder, late_seconds: int = 4200, refreshed_at=None):
+    """Load the backlog, then rebuild the rollups for dates touched by new or late events.
+
+    Late events count when they were loaded since ``refreshed_at``, the time
+    of the last refresh; by default the start of the last day of loads.
+    """
     run = run_folder(spark, "rollup_refresh")
     table = f"{run}/events"
     known = _events(spark, folder)
     history.load_backlog(spark, tables.table_path(folder, tables.EVENT_MESSAGES), table,
                          f"{run}/quarantine", f"{run}/checkpoint", known_ids=known.select("event_id"))
-    loaded = history.read_table_or_empty(spark, table, history.STORED_SCHEMA)
+    loaded = history.read_table_or_empty(spark, table, history.LOADED_SCHEMA)
     stored = ev.stored_events(known)
+    if refreshed_at is None:
+        refreshed_at = known.agg(F.date_trunc("day", F.max("ingested_at"))).first()[0]
     late = stored.filter(
-        F.unix_micros("ingested_at") - F.unix_micros("event_time") > late_seconds * 1_000_000)
+        (F.col("ingested_at") >= F.lit(refreshed_at))
+        & (F.unix_micros("ingested_at") - F.unix_micros("event_time") > late_seconds * 1_000_000))
     changes = loaded.select("event_time", "user_id").unionByName(late.select("event_time", "user_id"))
     flat_loaded = loaded.select(
         *[c for c in loaded.columns if c not in ("city", "country", "exit_reason")],
@@ -554,9 +576,13 @@ def streaming_metrics_job(spark, folder):
     return jobs.streaming_metrics_job(spark, lambda: _event_stream(spark, folder), run)
 
 
-def late_event_drop(spark, folder, files: int = 8):
-    """Replay events in arrival order, a file per trigger, behind a 10-second watermark."""
+def late_event_drop(spark, folder, files: int | None = None, rows_per_file: int = 1_000_000):
+    """Replay events in arrival order, a file per trigger, behind a 10-second watermark.
+
+    There are eight files at least, and more for more than ``rows_per_file`` rows each.
+    """
     run = run_folder(spark, "late_event_drop")
+    files = files or max(8, -(-_events(spark, folder).count() // rows_per_file))
     history.write_replay_files(_events(spark, folder), f"{run}/replay", files, order="ingested_at")
     stream = file_stream(spark, f"{run}/replay", _events(spark, folder).schema, files_per_trigger=1)
     return jobs.late_event_drop(stream, f"{run}/job")

@@ -33,12 +33,13 @@ def stamp_ingestion(events: DataFrame, column: str = "ingested_at", now: Column
 def write_event_table(events: DataFrame, path: str, mode: str = "append") -> None:
     """Store events partitioned by UTC event date, sorted by time inside each file.
 
-    Date partitions let date filters skip whole folders; sorting by time
+    Rows are dealt by ranges of date and time, so a busy day is written by
+    several tasks.  Date partitions let date filters skip whole folders; sorting by time
     inside the files keeps row-group statistics tight for time-range and
     id lookups.
     """
     (events.withColumn("event_date", event_date())
-     .repartition("event_date")
+     .repartitionByRange("event_date", "event_time", "event_id")
      .sortWithinPartitions("event_time", "event_id")
      .write.mode(mode).partitionBy("event_date").parquet(path))
 
