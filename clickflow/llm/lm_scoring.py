@@ -20,79 +20,73 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from clickflow.config import ensure_checkpoint_dir
-from clickflow.llm.textblock import TextBlock, block_ranges, distinct, sequence_hashes, text_blocks
+from clickflow.llm.textblock import TextBlock, block_ranges, distinct, text_blocks
 
+#: Characters in an n-gram; four fit one 64-bit number.
 ORDER = 4
 SMOOTHING = 0.1
 #: Characters of the texts that are scored together.
 PART_CHARS = 8_000_000
-#: N-grams that a task holds before it merges equal ones.
-HELD_GRAMS = 4_000_000
+#: N-grams that a task holds before it counts them.
+HELD_GRAMS = 8_000_000
 
 
-def _grams(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every character: its text, its code, and the hashes of its n-gram and of the characters before it.
+def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For every character, its text and the n-gram that ends with it: four codes of 16 bits each.
 
     Upper-case A to Z count as lower case.  Line ends stand in for what comes before a text.
     """
-    lead = "\n" * (order - 1)
+    lead = "\n" * (ORDER - 1)
     block = TextBlock([lead + (t or "") for t in texts], fold_case=True)
-    place_text = np.repeat(np.arange(block.n), block.lengths + 1)
-    offset = np.arange(len(place_text)) - block.text_starts[place_text]
-    place = np.flatnonzero((offset >= order - 1) & (offset < block.lengths[place_text]))
-    codes, start = block.codes.astype(np.uint64), place - (order - 1)
-    return place_text[place], block.codes[place], sequence_hashes(codes, start, order), sequence_hashes(codes, start, order - 1)
+    codes = block.codes.astype(np.uint64) & np.uint64(0xFFFF)
+    runs = max(len(codes) - ORDER + 1, 0)
+    grams = np.zeros(runs, np.uint64)
+    for k in range(ORDER):
+        grams = (grams << np.uint64(16)) | codes[k:k + runs]
+    place_text = np.repeat(np.arange(block.n), block.lengths + 1)[:runs]
+    inside = np.arange(runs) + ORDER - 1 < (block.text_starts[:-1] + block.lengths)[place_text]
+    return place_text[inside], grams[inside]
+
+
+def _gram_counts(docs: DataFrame) -> DataFrame:
+    """How often each n-gram occurs, summed over some millions of characters at a time."""
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams = np.sort(np.concatenate(held))
+        new = np.ones(len(grams), bool)
+        new[1:] = grams[1:] != grams[:-1]
+        first = np.flatnonzero(new)
+        times = np.diff(np.append(first, len(grams)))
+        return pa.RecordBatch.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(times)], ["gram", "times"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, texts in text_blocks(batches):
+            held.append(_grams(texts)[1])
+            size += len(held[-1])
+            if size > HELD_GRAMS:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
 
-def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
-    """How often each n-gram occurs, summed within each task."""
+    return docs.select("text").mapInArrow(count, "gram long, times long")
 
-    def merged(parts: list[tuple]) -> tuple:
-        gram, context, symbol, times = map(np.concatenate, zip(*parts))
-        order = np.argsort(gram)
-        gram = gram[order]
-        first = np.flatnonzero(np.concatenate((np.ones(min(len(gram), 1), bool), gram[1:] != gram[:-1])))
-        totals = np.add.reduceat(times[order], first) if len(first) else times
-        return gram[first], context[order[first]], symbol[order[first]], totals
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for _, texts in text_blocks(batches):
-            _, symbol, gram, context = _grams(texts, order)
-            parts.append(merged([(gram, context, symbol, np.ones(len(gram), np.int64))]))
-            held += len(parts[-1][0])
-            if held > HELD_GRAMS:
-                parts = [merged(parts)]
-                held = len(parts[0][0])
-                if held > HELD_GRAMS // 2:
-                    yield batch_of(parts.pop())
-                    held = 0
-        if parts:
-            yield batch_of(merged(parts))
-
-    def batch_of(counts: tuple) -> pa.RecordBatch:
-        gram, context, symbol, times = counts
-        return pa.RecordBatch.from_arrays(
-            [pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)), pa.array(symbol.astype(np.int64)), pa.array(times)],
-            ["gram", "context", "symbol", "times"])
-
-    return docs.select("text").mapInArrow(count, "gram long, context long, symbol long, times long")
-
-
-def loss_differences(docs: DataFrame, target: DataFrame, order: int = ORDER, smoothing: float = SMOOTHING) -> DataFrame:
+def loss_differences(docs: DataFrame, target: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """``gram`` and ``gain``, the corpus model's loss minus the target model's, for every n-gram of ``docs``.
 
     Without any target text every gain is 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    both = _gram_counts(docs, order).withColumn("wanted", F.lit(0)).union(
-        _gram_counts(target, order).withColumn("wanted", F.lit(1)))
-    counts = both.groupBy("gram", "context", "symbol").agg(
+    both = _gram_counts(docs).withColumn("wanted", F.lit(0)).union(
+        _gram_counts(target).withColumn("wanted", F.lit(1)))
+    counts = both.groupBy("gram").agg(
         F.sum(F.col("times") * (1 - F.col("wanted"))).alias("corpus"), F.sum(F.col("times") * F.col("wanted")).alias("target")
     ).checkpoint()
-    corpus, wanted, vocabulary = counts.agg(F.sum("corpus"), F.sum("target"), F.count_distinct("symbol")).first()
+    corpus, wanted, vocabulary = counts.agg(F.sum("corpus"), F.sum("target"), F.count_distinct(F.col("gram").bitwiseAND(0xFFFF))).first()
     scale = (wanted or 0) / corpus if corpus else 0.0
-    context = Window.partitionBy("context")  # as many rows as the vocabulary has characters, at most
+    context = Window.partitionBy(F.shiftrightunsigned("gram", 16))  # as many rows as the vocabulary has characters, at most
 
     def loss(times):
         return F.log((F.sum(times).over(context) + smoothing * vocabulary) / (times + smoothing))
@@ -100,20 +94,20 @@ def loss_differences(docs: DataFrame, target: DataFrame, order: int = ORDER, smo
     return counts.select("gram", (loss(F.col("corpus") * scale) - loss(F.col("target"))).alias("gain"))
 
 
-def score_texts(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataFrame:
+def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars_scored`` and ``score``, above 0 for texts that are more like ``target``.
 
     ``target`` holds some of the texts of ``docs``, or texts like them.  A
     NULL or empty text scores 0.  Input columns of these names are replaced.
     """
     docs = docs.drop("n_chars_scored", "score", "_part")
-    gains = loss_differences(docs, target, order)
+    gains = loss_differences(docs, target)
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     placed = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // PART_CHARS)))
 
     def own_grams(part: pa.Table) -> pa.Table:
         texts = part["text"].to_pylist()
-        found = [distinct(_grams(texts[a:b], order)[2]) for a, b in block_ranges(texts)]
+        found = [distinct(_grams(texts[a:b])[1]) for a, b in block_ranges(texts)]
         grams = distinct(np.concatenate(found)).view(np.int64)
         return pa.table({"part": np.full(len(grams), part["_part"][0].as_py()), "gram": grams})
 
@@ -124,7 +118,7 @@ def score_texts(docs: DataFrame, target: DataFrame, order: int = ORDER) -> DataF
         gram, gain = gram[order_of], gain[order_of]
         texts, totals, counts = part["text"].to_pylist(), [], []
         for a, b in block_ranges(texts):
-            text, _, grams, _ = _grams(texts[a:b], order)
+            text, grams = _grams(texts[a:b])
             own = gain[np.searchsorted(gram, grams.view(np.int64))] if len(gram) else np.zeros(0)
             totals.append(np.bincount(text, own, b - a))
             counts.append(np.bincount(text, minlength=b - a))
