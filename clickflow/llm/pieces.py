@@ -59,39 +59,74 @@ class PieceEncoder:
                if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i) or lib.is_byte(i))]
         self.ids = {lib.id_to_piece(i): i for i in ids}
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
-        self.pieces = {i: piece for piece, i in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         alphabet = {c for c in self.ids if len(c) == 1}
         if not alphabet.issuperset(chain.from_iterable(self.ids)):
             raise ValueError("a piece holds a character that is not a piece itself")
         self.automaton = ahocorasick.Automaton()
+        self.merges: dict[int, list[tuple[float, str, str]]] = {}
         for piece, i in self.ids.items():
-            if self.merge(piece) == [piece]:  # others never come out of an encoding
+            merged, merges = self.merge(piece)
+            if merged == [piece]:  # others never come out of an encoding
                 self.automaton.add_word(piece, (i, len(piece)))
+                self.merges[i] = merges
         self.automaton.make_automaton()
         self.apart = _Memo(lambda pair: self._stay_apart(*pair), 500_000)
-        # A text is cut where no piece can reach across: before a space that follows another
-        # character, and around characters outside the vocabulary, which are encoded as bytes.
-        inside = "".join(map(re.escape, alphabet - {SPACE}))
-        across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.part = re.compile(f"[{SPACE}{inside}]+|[^{SPACE}{inside}]" if across else
-                               f"{SPACE}+[{inside}]*|[{inside}]+|[^{SPACE}{inside}]")
-        self.parts = _Memo(self._encode_part, 600_000, longest=40)
-
-    def merge(self, text: str) -> list[str]:
-        """The pieces of a short text by plain merging: best score first, leftmost on ties."""
-        pieces = list(text)
-        while len(pieces) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i)
-                            for i, (a, b) in enumerate(zip(pieces, pieces[1:])))
+        self.part = re.compile(self._part_pattern(alphabet - {SPACE}))
+        self.parts = _Memo(self._encode_part, 400_000, longest=40)
+
+    def _part_pattern(self, alphabet: set[str]) -> str:
+        """Cuts a text where no piece can reach across.
+
+        That is around characters outside the vocabulary, which are encoded as
+        bytes, and, if the vocabulary allows, before a space that follows
+        another character and between letters and other characters.
+        """
+        letters = {c for c in alphabet if c.isalpha()}
+        kinds = [letters, alphabet - letters]
+        if any((a in letters) != (b in letters) for piece in self.ids for a, b in zip(piece, piece[1:])
+               if SPACE not in (a, b)):
+            kinds = [alphabet]
+        classes = ["".join(map(re.escape, sorted(kind))) for kind in kinds if kind]
+        outside = f"[^{SPACE}{''.join(classes)}]"
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
+            return f"[{SPACE}{''.join(classes)}]+|{outside}"
+        return "|".join([*(f"{SPACE}*[{c}]+" for c in classes), f"{SPACE}+", outside])
+
+    def merge(self, text: str) -> tuple[list[str], list[tuple[float, str, str]]]:
+        """The pieces of a short text by plain merging: best score first, leftmost on ties.
+
+        Also every merge's score, with the first and the last piece before it;
+        the final state ends the list.
+        """
+        pieces, merges = list(text), []
+        while True:
+            score, at = max(((self.scores.get(a + b, -np.inf), -i)
+                             for i, (a, b) in enumerate(zip(pieces, pieces[1:]))), default=(-np.inf, 0))
+            merges.append((score, pieces[0], pieces[-1]))
             if score == -np.inf:
-                break
+                return pieces, merges
             pieces[-at:2 - at] = [pieces[-at] + pieces[1 - at]]
-        return pieces
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        pair = [self.pieces[left], self.pieces[right]]
-        return self.merge("".join(pair)) == pair
+        """Whether two pieces come out whole when their characters are merged side by side.
+
+        Both go through their own merges, best score first, unless a merge
+        across the border scores better at some point.
+        """
+        lefts, rights = iter(self.merges[left]), iter(self.merges[right])
+        left_score, _, last = next(lefts)
+        right_score, first, _ = next(rights)
+        while True:
+            across = self.scores.get(last + first)
+            if across is not None and across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -np.inf:
+                return True
+            if left_score >= right_score:
+                left_score, _, last = next(lefts)
+            else:
+                right_score, first, _ = next(rights)
 
     def _encode_part(self, part: str) -> bytes:
         if len(part) == 1 and part not in self.ids:
@@ -117,9 +152,6 @@ class PieceEncoder:
             return b""
         return b"".join(map(self.parts.__getitem__, self.part.findall(SPACE + text.replace(" ", SPACE))))
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
-
 
 @lru_cache(maxsize=2)
 def encoder(model: bytes) -> PieceEncoder:
@@ -152,9 +184,10 @@ def decode_ids(tokens: DataFrame, model: bytes, ids: str = "token_ids") -> DataF
     schema = tokens.select("*").schema.add("decoded", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(model)
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [pieces.decode(row) if row else "" for row in batch.column(ids).to_pylist()]
+            rows = batch.column(ids)
+            texts = [library.decode(row.values.to_numpy().tolist()) if row.is_valid and len(row) else "" for row in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
 
     return tokens.mapInArrow(run, schema)
