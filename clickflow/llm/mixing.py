@@ -18,6 +18,8 @@ from clickflow.llm.quality_rules import SYMBOLS
 WORD = r"[^\x20\x09-\x0D]+"
 #: Keys are first summed in this many ranges per source; only the range that reaches the target is sorted.
 KEY_RANGES = 16_384
+#: A source's documents meet its plan in this many groups, so that a large source is not one task's work.
+SOURCE_PARTS = 64
 
 
 def text_size(text: str = "text") -> Column:
@@ -85,11 +87,12 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], Mapping[str
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     last = _last_keys(drawn, plan.select("source", "rest"), same_source)
     plan = plan.join(last, same_source(plan, last), "left").drop(last["source"]).withColumnRenamed(
-        "source", "_source")
-    sized = docs.withColumns({"size": text_size(), "_key": key})
+        "source", "_source").withColumn("_plan_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    sized = docs.withColumns({"size": text_size(), "_key": key}).withColumn(
+        "_part", F.pmod(F.hash("_key"), F.lit(SOURCE_PARTS)))
     taken = F.col("epochs") + F.coalesce((F.col("_key") <= F.col("last_key")).cast("long"), F.lit(0))
     return (
-        sized.join(plan, sized[source].eqNullSafe(plan["_source"]))
+        sized.join(plan, sized[source].eqNullSafe(plan["_source"]) & (F.col("_part") == F.col("_plan_part")))
         .withColumn("copies", taken)
         .select(*docs.columns, *results)
     )
