@@ -163,7 +163,7 @@ class WordScores(dict):
         self.probabilities = np.frombuffer(probabilities).reshape(-1, languages)
         self.table = np.empty((50_000, languages))
 
-    def of(self, texts: list[list[str]], most: int = 1_000_000) -> np.ndarray:
+    def of(self, texts: list[list[str]], most: int = 400_000) -> np.ndarray:
         """The scores of all words of the texts, in order."""
         if len(self) > most:
             self.clear()
@@ -177,7 +177,7 @@ class WordScores(dict):
         return self.table[np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_scores(languages: int, vocabulary: bytes, probabilities: bytes) -> WordScores:
     """Kept between the tasks of a Python process, as most words of a language come up again."""
     return WordScores(languages, vocabulary, probabilities)

@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 #: So many of the most frequent shingles are told to all tasks.  The rest tie for rare, which changes no result.
 FREQUENT_SHINGLES = 100_000
+#: Shingles that a task holds before it counts them.
+HELD_SHINGLES = 2_000_000
 SIGNATURE_BITS = 512
 #: So many keys of wanted texts are sent to every task.
 BROADCAST_KEYS = 500_000
@@ -95,15 +97,30 @@ def _describe(texts: list[str | None]) -> list:
 def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles in ascending order, and their counts.
 
-    Each batch reports shingles that several of its distinct sets share.
+    Each task reports the shingles that several distinct sets share, some
+    millions of shingles at a time.
     """
 
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, times = np.unique(np.concatenate(held), return_counts=True)
+        shingles, times = shingles[times > 1], times[times > 1]
+        return pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(times)], ["shingle", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, block_chars=8_000_000):
+        held, size, seen = [], 0, set()
+        for _, texts in text_blocks(batches):
             sets = ShingleSets.of(texts)
-            shingles, times = np.unique(sets.distinct(sets.nodes()).shingle, return_counts=True)
-            shingles, times = shingles[times > 1], times[times > 1]
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(times)], ["shingle", "times"])
+            nodes = sets.nodes()
+            sets = sets.distinct(nodes)
+            new = np.array([node not in seen for node in nodes.tolist()])
+            seen.update(nodes.tolist())
+            held.append(sets.shingle[new[sets.text]])
+            size += len(held[-1])
+            if size > HELD_SHINGLES:
+                yield counted(held)
+                held, size, seen = [], 0, set()
+        if held:
+            yield counted(held)
 
     top = (
         docs.select("text").mapInArrow(count, "shingle long, times long")
