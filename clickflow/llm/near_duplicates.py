@@ -266,7 +266,7 @@ def _grouped(docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     groups = connected_components(_links(docs, nodes, threshold))
     grouped = nodes.join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
-    return described.drop("signature", "text_key"), grouped
+    return described.drop("signature"), grouped
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -292,8 +292,17 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) ->
     """
     described, grouped = _grouped(docs, threshold)
     first = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    kept = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
+    rows = described.groupBy("doc_id", "text_key").agg(F.count("*").alias("_rows"))
+    kept = (
+        first.join(rows, F.col("first.doc_id").eqNullSafe(rows["doc_id"]) & (F.col("first.text_key") == rows["text_key"]))
+        .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), "_rows").checkpoint()
+    )
+    if kept.count() <= BROADCAST_KEYS:  # else the texts are shuffled to them
+        kept = F.broadcast(kept)
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    named = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]), "left_semi")
+    named = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]))
+    # Only repeated rows have to meet each other; the others stay where they are.
+    single = named.where("_rows = 1").select(keyed.columns)
+    repeated = named.where("_rows > 1").select(keyed.columns)
     wordless = keyed.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return named.union(wordless).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    return single.union(repeated.union(wordless).dropDuplicates(["doc_id", "_text_key"])).drop("_text_key")

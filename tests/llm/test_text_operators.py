@@ -167,3 +167,12 @@ def test_mix_reaches_its_targets_and_repeats(spark):
 def test_full_sources_pass_their_excess_on():
     got = mixing.share_targets({"a": 10, "b": 100, None: 0}, {"a": 3, "b": 1, None: 2}, 110, 2.0)
     assert got == {"a": 20.0, "b": 90.0, None: 0.0}
+
+
+def test_dropping_near_duplicates_keeps_one_of_repeated_rows(spark):
+    long = " ".join(f"w{i}" for i in range(40))  # made up for the test
+    rows = [(1, long), (1, long), (2, long + " more"), (3, None), (3, None), (4, "other words entirely"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [
+        (0, "no id"), (1, long), (3, ""), (4, "other words entirely")]
