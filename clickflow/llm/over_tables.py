@@ -99,4 +99,4 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document resembles those labelled as good than the corpus as a whole."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     good = _table(spark, folder, "labels").where("quality = 1")
-    return lm_scoring.score_texts(docs, docs.join(good, "doc_id", "left_semi")).drop("text")
+    return lm_scoring.score_texts(docs, good).drop("text")

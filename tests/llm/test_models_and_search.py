@@ -60,6 +60,23 @@ def test_target_texts_score_higher(spark):
     assert {r["score"] for r in lm_scoring.score_texts(docs, docs.limit(0)).collect()} == {0.0}
 
 
+def test_texts_with_the_same_words_differ_by_word_order(spark):
+    words = ["interaction", "interception", "intersection"]  # alike in their first five and last four characters
+    rows = [(i, " ".join((words if i % 2 else words[::-1]) * 10)) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, docs.where("doc_id % 2 = 1")).collect()}
+    assert min(scores[i] for i in range(1, 20, 2)) > 0 > max(scores[i] for i in range(0, 20, 2))
+
+
+def test_being_in_the_target_does_not_raise_a_score(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{n}" for n in random.integers(0, 2000, 200))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, docs.where("doc_id % 2 = 1")).collect()}
+    inside, outside = (np.mean([scores[i] for i in range(k, 200, 2)]) for k in (1, 0))
+    assert abs(inside - outside) < 0.1
+
+
 def test_top_k_matches_all_scores(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(300, 8)).astype(np.float32)
