@@ -12,11 +12,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickflow.config import run_folder
-from clickflow.operators import funnels, messages, reports, rollups, sessions, windows
+from clickflow.operators import funnels, messages, metrics, reports, rollups, sessions, windows
 from clickflow.operators.events import stored_events
 from clickflow.operators.ranking import global_rank
 from clickflow.plans import history, over_tables, sql_views
+from clickflow.sources.sinks import read_snapshot
 from clickflow.sources.tables import event_messages, shop_events, table_path
+from clickflow.streaming import jobs
 from clickflow.streaming import metrics as stream_metrics
 from clickflow.streaming.runner import file_stream
 
@@ -172,10 +174,21 @@ def test_streaming_metrics_job_fills_every_output(spark, odd_folder):
     rows = {r.output: r.rows for r in over_tables.streaming_metrics_job(spark, odd_folder).collect()}
     assert set(rows) == {"active_users_per_minute", "revenue_per_minute", "running_top_products",
                          "running_type_counts", "metric_snapshot", "metric_history"}
-    assert rows["running_top_products"] == 10 and rows["metric_snapshot"] == 3
+    assert rows["running_top_products"] == 10 and rows["metric_snapshot"] == 5
     assert all(n > 0 for n in rows.values())
 
 
+def test_metric_store_holds_users_events_and_revenue_over_several_batches(spark, odd_folder):
+    run = run_folder(spark, "metric-store")
+    events = shop_events(spark, odd_folder)
+    history.write_replay_files(events, f"{run}/replay", 3, order="ingested_at")
+    jobs.publish_metric_store(file_stream(spark, f"{run}/replay", events.schema, files_per_trigger=1), f"{run}/store")
+    _same_rows(read_snapshot(spark, f"{run}/store/snapshot").drop("expires_at"), metrics.metric_snapshot(events))
+    newest = Window.partitionBy("window_start", "metric_name").orderBy(F.desc("batch"))
+    stored = spark.read.parquet(f"{run}/store/history").withColumn("n", F.row_number().over(newest)).filter("n = 1")
+    _same_rows(stored.drop("n", "batch"), metrics.metric_history(events))
+
+
 def test_history_load_does_not_depend_on_batch_sizes(spark, odd_folder):
     run = run_folder(spark, "load-batches")
     known = shop_events(spark, odd_folder).select("event_id")
