@@ -68,6 +68,13 @@ def test_texts_with_the_same_words_differ_by_word_order(spark):
     assert min(scores[i] for i in range(1, 20, 2)) > 0 > max(scores[i] for i in range(0, 20, 2))
 
 
+def test_characters_beyond_16_bits_are_not_taken_for_others(spark):
+    rows = [(i, ("\U00020061 " if i % 2 else "a ") * 20) for i in range(20)]  # both end in the same 16 bits
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, docs.where("doc_id % 2 = 1")).collect()}
+    assert min(scores[i] for i in range(1, 20, 2)) > 0 > max(scores[i] for i in range(0, 20, 2))
+
+
 def test_being_in_the_target_does_not_raise_a_score(spark):
     random = np.random.default_rng(3)
     rows = [(i, " ".join(f"w{n}" for n in random.integers(0, 2000, 200))) for i in range(200)]
