@@ -164,7 +164,7 @@ def _first_shingles(docs: DataFrame, threshold: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose sets really link, each compared once."""
+    """The checkpointed pairs (``a``, ``b``) of nodes whose sets really link, each compared once."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(batches):
@@ -176,14 +176,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[some]), pa.ListArray.from_arrays(offsets, sets.shingle.view(np.int64))], ["node", "shingles"])
 
-    pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     keys = nodes.join(wanted, "node", "left_semi").select("text_key").checkpoint()
     if keys.count() <= BROADCAST_KEYS:  # else the texts are shuffled to them
         keys = F.broadcast(keys)
     texts = docs.select("text").join(keys, F.xxhash64("text") == keys["text_key"], "left_semi")
+    # Not checkpointed: both sides of a pair read the one shuffle by node.
     sets = texts.mapInArrow(sets_of, "node long, shingles array<long>").groupBy("node").agg(
-        F.first("shingles").alias("shingles")).checkpoint()
+        F.first("shingles").alias("shingles"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -226,7 +226,9 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
         .where("pivot <> last").drop("last").distinct().checkpoint()
     )
     stars = shared.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(_plausible(stars, nodes, threshold), docs, nodes, threshold).checkpoint()
+    compared = _plausible(stars, nodes, threshold).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).checkpoint()
+    links = _verified(compared, docs, nodes, threshold).checkpoint()
     groups = connected_components(links)
 
     # What remains: sets that share a shingle but are not in one group yet.
@@ -248,6 +250,7 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
         & F.when(first, F.col("x.indexed")).otherwise(F.col("y.indexed"))
         & _sizes_fit("x", "y", threshold) & _rests_fit("x", "y", threshold) & _difference_fits("x", "y", threshold),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    candidates = candidates.join(compared, ["a", "b"], "left_anti").checkpoint()
     return links.union(_verified(candidates, docs, nodes, threshold))
 
 
