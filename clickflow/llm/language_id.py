@@ -27,9 +27,15 @@ from clickflow.llm.textblock import text_blocks, with_text_columns
 #: Signs like ½ count as word characters of a pattern, but are no letters.
 _SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{_SIGNS}]+")
+#: The same runs where no such sign is near; many times faster than a pattern that excludes each sign.
+RUNS = re.compile(r"[^\W\d_]+")
 SPACE = "▁"
 #: Longer words are scored in parts of this length, so that their probability stays above zero.
 PART = 30
+#: Probabilities are multiplied by this per character while they are summed, so that the sums of rare pieces stay above zero.
+SCALE = 1e8
+#: Words whose scores a task holds at once.
+HELD_SCORES = 100_000
 #: Distinct words of a language that a task gathers before it counts their pieces.
 HELD_WORDS = 200_000
 UNKNOWN = "und"
@@ -37,7 +43,9 @@ UNKNOWN = "und"
 
 def letter_words(text: str | None) -> list[str]:
     """The words of a text, long ones cut into parts."""
-    words = LETTERS.findall((text or "").lower())
+    words = RUNS.findall((text or "").lower())
+    if not "".join(words).isalpha():
+        words = [w for run in words for w in ([run] if run.isalpha() else LETTERS.findall(run))]
     if words and len(max(words, key=len)) > PART:
         words = [w[i:i + PART] for w in words for i in range(0, len(w), PART)]
     return words
@@ -75,6 +83,18 @@ def _lengths(vocabulary: bytes) -> np.ndarray:
     return np.array([len(library.id_to_piece(i)) for i in range(library.vocab_size())])
 
 
+def _merge_unknown(counts: np.ndarray, library: sentencepiece.SentencePieceProcessor, smoothing: float) -> None:
+    """Count characters outside the vocabulary as the unknown piece, which is how words are scored.
+
+    The library encodes each as the bytes of its UTF-8 form; all but its
+    first byte lie between 0x80 and 0xBF.
+    """
+    byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    first = np.delete(byte_ids, np.arange(0x80, 0xC0))
+    counts[library.unk_id()] += (counts[first] - smoothing).sum(axis=0)
+    counts[byte_ids] = smoothing
+
+
 def train_languages(docs: DataFrame, vocabulary: bytes, label: str = "lang", smoothing: float = 0.5) -> LanguageModel:
     """Count the pieces of every text with a label; at most vocabulary x languages counts reach the driver.
 
@@ -117,6 +137,7 @@ def train_languages(docs: DataFrame, vocabulary: bytes, label: str = "lang", smo
     table = np.full((_library(vocabulary).vocab_size(), len(languages)), smoothing)
     columns = np.searchsorted(np.array(languages, object), np.array(counts["language"].to_pylist(), object))
     np.add.at(table, (counts["piece"].to_numpy(), columns), counts["times"].to_numpy())
+    _merge_unknown(table, _library(vocabulary), smoothing)
     return LanguageModel(languages, table / table.sum(axis=0), vocabulary)
 
 
@@ -139,6 +160,7 @@ def word_log_probabilities(words: list[str], vocabulary: bytes, probabilities: n
 
     order = np.argsort(last, kind="stable")
     last, piece, length = last[order], piece[order], length[order]
+    scale = SCALE ** np.arange(length.max() + 1)
     word_start = np.repeat(starts, sizes)[last]
     # Cell i + 1 holds the probability up to character i; a word's first pieces start from 1.
     forward = np.ones((len(joined) + 1, probabilities.shape[1]))
@@ -148,10 +170,10 @@ def word_log_probabilities(words: list[str], vocabulary: bytes, probabilities: n
         end = last[edges]
         first = np.flatnonzero(np.concatenate(([True], end[1:] != end[:-1])))
         before = end - length[edges]
-        reached = probabilities[piece[edges]] * np.where(
+        reached = probabilities[piece[edges]] * scale[length[edges], None] * np.where(
             (before >= word_start[edges])[:, None], forward[before + 1], 1.0)
         forward[end[first] + 1] = np.add.reduceat(reached, first)
-    return np.log(forward[starts + sizes])
+    return np.log(forward[starts + sizes]) - sizes[:, None] * np.log(SCALE)
 
 
 class WordScores(dict):
@@ -163,9 +185,9 @@ class WordScores(dict):
         self.probabilities = np.frombuffer(probabilities).reshape(-1, languages)
         self.table = np.empty((50_000, languages))
 
-    def of(self, texts: list[list[str]], most: int = 400_000) -> np.ndarray:
+    def of(self, texts: list[list[str]]) -> np.ndarray:
         """The scores of all words of the texts, in order."""
-        if len(self) > most:
+        if len(self) > HELD_SCORES:
             self.clear()
         new = list(set().union(*texts) - self.keys())
         if new:
@@ -179,7 +201,7 @@ class WordScores(dict):
 
 @lru_cache(maxsize=1)
 def word_scores(languages: int, vocabulary: bytes, probabilities: bytes) -> WordScores:
-    """Kept between the tasks of a Python process, as most words of a language come up again."""
+    """Kept until the task ends, as most words of a language come up again."""
     return WordScores(languages, vocabulary, probabilities)
 
 
@@ -205,4 +227,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores[some] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         return [pa.array(names, pa.string()), scores]
 
-    return with_text_columns(docs, "lang_pred string, score double", predict, block_chars=500_000)
+    return with_text_columns(docs, "lang_pred string, score double", predict, block_chars=500_000,
+                             finish=word_scores.cache_clear)

@@ -71,9 +71,9 @@ class PieceEncoder:
                 self.automaton.add_word(piece, (i, len(piece)))
                 self.merges[i] = merges
         self.automaton.make_automaton()
-        self.apart = _Memo(lambda pair: self._stay_apart(*pair), 500_000)
+        self.apart = _Memo(lambda pair: self._stay_apart(*pair), 200_000)
         self.part = re.compile(self._part_pattern(alphabet - {SPACE}))
-        self.parts = _Memo(self._encode_part, 400_000, longest=40)
+        self.parts = _Memo(self._encode_part, 100_000, longest=40)
 
     def _part_pattern(self, alphabet: set[str]) -> str:
         """Cuts a text where no piece can reach across.
@@ -172,7 +172,7 @@ def encode_texts(docs: DataFrame, model: bytes, add_end: bool = True, text: str
         offsets = np.cumsum([0, *map(len, rows)]) // 4
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))]
 
-    return with_text_columns(docs, "token_ids array<int>", ids, text)
+    return with_text_columns(docs, "token_ids array<int>", ids, text, finish=lambda: encoder(model).parts.clear())
 
 
 def decode_ids(tokens: DataFrame, model: bytes, ids: str = "token_ids") -> DataFrame:

@@ -129,11 +129,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def with_text_columns(docs: DataFrame, added: str, compute: Callable[[list[str | None]], list],
-                      column: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+                      column: str = "text", block_chars: int = BLOCK_CHARS,
+                      finish: Callable[[], None] = lambda: None) -> DataFrame:
     """``docs`` with columns computed from whole texts.
 
     ``added`` lists the new columns as DDL, and ``compute`` turns a list of
     texts into their arrays.  An input column of the same name is replaced.
+    ``finish`` runs at the end of each task, to free what ``compute`` holds:
+    later tasks run in the same Python process.
     """
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new.fields}
@@ -142,9 +145,12 @@ def with_text_columns(docs: DataFrame, added: str, compute: Callable[[list[str |
         raise ValueError(f"the text column {column} cannot be one of the new columns")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, column, block_chars):
-            columns = [batch.column(f.name) for f in kept] + [
-                a if isinstance(a, pa.Array) else pa.array(a) for a in compute(texts)]
-            yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + new.names)
+        try:
+            for batch, texts in text_blocks(batches, column, block_chars):
+                columns = [batch.column(f.name) for f in kept] + [
+                    a if isinstance(a, pa.Array) else pa.array(a) for a in compute(texts)]
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + new.names)
+        finally:
+            finish()
 
     return docs.select([f"`{f.name}`" for f in kept]).mapInArrow(run, StructType([*kept, *new.fields]))

@@ -72,6 +72,27 @@ def test_word_probability_sums_all_segmentations():
     assert np.allclose(got, np.log([total("▁" + w) for w in words]))
 
 
+def test_long_words_of_unknown_letters_keep_a_valid_score(spark):
+    """The letters are made up of characters outside the vocabulary; the counts are those of a huge corpus."""
+    vocabulary = piece_model()
+    size = sentencepiece.SentencePieceProcessor(model_proto=vocabulary).vocab_size()
+    table = np.full((size, 2), 0.5)
+    table[300] = [1e12, 3e12]
+    model = language_id.LanguageModel(["xx", "yy"], table / table.sum(axis=0), vocabulary)
+    got = language_id.identify_languages(_docs(spark, ["ⱥ" * 40, "𐐨" * 2000, "a" * 3000]), model).collect()
+    assert all(0.5 <= r["score"] <= 1 for r in got)
+
+
+def test_letters_outside_the_vocabulary_speak_for_their_language(spark):
+    rows = [("ⱥⱥⱥ ⱥⱥ the", "xx")] * 50 + [("the house", "yy")]  # made up for the test; yy has far less text
+    model = language_id.train_languages(spark.createDataFrame(rows, "text string, lang string"), piece_model())
+    assert language_id.identify_languages(_docs(spark, ["ⱥⱥ"]), model).first()["lang_pred"] == "xx"
+
+
+def test_signs_such_as_fractions_are_no_letters():
+    assert language_id.letter_words("Ab½c ①d² e3f_g ½") == ["ab", "c", "d", "e", "f", "g"]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     words = {"xx": ["the", "house", "and", "this", "with"], "yy": ["das", "haus", "und", "dieses", "mit"]}
     random = np.random.default_rng(2)
