@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickflow.llm import (
-    labelled, language_id, lm_scoring, mixing, near_duplicates, pieces, quality_classifier, quality_rules,
-    toxicity, vector_search,
+    labelled, language_id, lm_scoring, mixing, near_duplicates, pieces, private_data, quality_classifier,
+    quality_rules, toxicity, vector_search,
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -100,3 +100,13 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     good = _table(spark, folder, "labels").where("quality = 1")
     return lm_scoring.score_texts(docs, good).drop("text")
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the sure finds, and all spans."""
+    found = private_data.find_private_data(_table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    return found.select(
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
+                    for k, kind in enumerate(private_data.KINDS)),
+        F.sha2(private_data.span_text("base"), 256).alias("base_sha256"), private_data.span_text("spans").alias("spans"))
