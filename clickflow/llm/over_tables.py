@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickflow.llm import (
-    labelled, language_id, lm_scoring, mixing, near_duplicates, pieces, private_data, quality_classifier,
+    collocations, labelled, language_id, lm_scoring, mixing, near_duplicates, pieces, private_data, quality_classifier,
     quality_rules, toxicity, vector_search,
 )
 
@@ -110,3 +110,8 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}")
                     for k, kind in enumerate(private_data.KINDS)),
         F.sha2(private_data.span_text("base"), 256).alias("base_sha256"), private_data.span_text("spans").alias("spans"))
+
+
+def best_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
