@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickflow.config import ensure_checkpoint_dir
+from clickflow.llm.joins import sent_if_small
 from clickflow.llm.quality_rules import SYMBOLS
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,12 +88,12 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], Mapping[str
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     last = _last_keys(drawn, plan.select("source", "rest"), same_source)
     plan = plan.join(last, same_source(plan, last), "left").drop(last["source"]).withColumnRenamed(
-        "source", "_source").withColumn("_plan_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+        "source", "_source").withColumn("_plan_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1)))).checkpoint()
     sized = docs.withColumns({"size": text_size(), "_key": key}).withColumn(
         "_part", F.pmod(F.hash("_key"), F.lit(SOURCE_PARTS)))
     taken = F.col("epochs") + F.coalesce((F.col("_key") <= F.col("last_key")).cast("long"), F.lit(0))
     return (
-        sized.join(plan, sized[source].eqNullSafe(plan["_source"]) & (F.col("_part") == F.col("_plan_part")))
+        sized.join(sent_if_small(plan), sized[source].eqNullSafe(plan["_source"]) & (F.col("_part") == F.col("_plan_part")))
         .withColumn("copies", taken)
         .select(*docs.columns, *results)
     )

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickflow.config import ensure_checkpoint_dir
 from clickflow.llm.components import connected_components
+from clickflow.llm.joins import sent_if_small
 from clickflow.llm.textblock import TextBlock, mix, sequence_hashes, text_blocks, with_text_columns
 
 SHINGLE_WORDS = 5
@@ -32,8 +33,6 @@ FREQUENT_SHINGLES = 100_000
 #: Shingles that a task holds before it counts them.
 HELD_SHINGLES = 2_000_000
 SIGNATURE_BITS = 512
-#: So many keys of wanted texts are sent to every task.
-BROADCAST_KEYS = 500_000
 
 
 @dataclass
@@ -177,9 +176,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
                 [pa.array(found[some]), pa.ListArray.from_arrays(offsets, sets.shingle.view(np.int64))], ["node", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = nodes.join(wanted, "node", "left_semi").select("text_key").checkpoint()
-    if keys.count() <= BROADCAST_KEYS:  # else the texts are shuffled to them
-        keys = F.broadcast(keys)
+    keys = sent_if_small(nodes.join(wanted, "node", "left_semi").select("text_key").checkpoint())
     texts = docs.select("text").join(keys, F.xxhash64("text") == keys["text_key"], "left_semi")
     # Not checkpointed: both sides of a pair read the one shuffle by node.
     sets = texts.mapInArrow(sets_of, "node long, shingles array<long>").groupBy("node").agg(
@@ -300,8 +297,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) ->
         first.join(rows, F.col("first.doc_id").eqNullSafe(rows["doc_id"]) & (F.col("first.text_key") == rows["text_key"]))
         .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), "_rows").checkpoint()
     )
-    if kept.count() <= BROADCAST_KEYS:  # else the texts are shuffled to them
-        kept = F.broadcast(kept)
+    kept = sent_if_small(kept)
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     named = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]))
     # Only repeated rows have to meet each other; the others stay where they are.

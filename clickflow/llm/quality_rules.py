@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from clickflow.config import ensure_checkpoint_dir
+from clickflow.llm.joins import sent_if_small
 from clickflow.llm.textblock import TextBlock, mix, sequence_hashes, with_text_columns
 
 #: Characters that prose seldom needs.
@@ -111,6 +112,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_failure_rate: flo
         .where("host_rejected")
         .select(F.col("host").alias("_rejected_host"))
     )
+    rejected = sent_if_small(rejected)
     return (
         judged.join(rejected, judged[host] == rejected["_rejected_host"], "left")
         .withColumn("host_rejected", F.col("_rejected_host").isNotNull())

@@ -1,6 +1,10 @@
 """The corpus pipeline: from raw documents to token ids for training.
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame.
+Rows with a NULL or empty text hold no letter and leave in the first stage;
+repeated rows count one by one until near duplicates are dropped, which keeps
+one of them.  NULL sources are a source of their own, an empty table stays
+empty, and further columns pass through up to the last stage.
 ``run`` writes every stage's result as Parquet and hands it to the next one,
 so a lost executor costs one stage's work at most.
 """
@@ -14,11 +18,19 @@ from clickflow.llm import language_id, mixing, near_duplicates, pieces, quality_
 from clickflow.llm.over_tables import piece_model
 
 
+#: A language must be likelier than all others together.
+LEAST_LANGUAGE_SCORE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they hold no letter."""
+    """Write each document's language to ``lang``; drop documents whose language cannot be told.
+
+    Those hold no letter, or fit no language better than all others together.
+    """
     model = language_id.train_languages(docs, piece_model())
-    return language_id.identify_languages(docs, model).where(
-        F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    told = language_id.identify_languages(docs, model).where(
+        (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return told.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
