@@ -30,7 +30,7 @@ BREAKS = ".,;:!?\n\v\f\r"
 WORD = re.compile(f"[^ \t{re.escape(BREAKS)}]+")
 LONGEST = 4
 #: Words of one shard; it takes about 100 bytes for each while it is mined.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 500_000
 #: Distinct words that a task holds before it hands their counts on.
 HELD_WORDS = 300_000
 #: A bit table has 2**TABLE_POWER entries of 64 bits (16 MB).
