@@ -57,21 +57,20 @@ def conversion_funnel(stored: DataFrame, day=dt.date(2026, 3, 13)) -> DataFrame:
 
 
 def _funnel_sql(where: str) -> str:
+    """Events per type, joined to the list of stages; without any event there is no count at all."""
     return f"""
-WITH {STORED}, c AS (
-  SELECT CAST(sum(CASE WHEN event_type = 'session_start' THEN 1 ELSE 0 END) AS BIGINT) AS s,
-         CAST(sum(CASE WHEN event_type = 'product_view' THEN 1 ELSE 0 END) AS BIGINT) AS v,
-         CAST(sum(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS BIGINT) AS c,
-         CAST(sum(CASE WHEN event_type = 'checkout_start' THEN 1 ELSE 0 END) AS BIGINT) AS k,
-         CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS p
-  FROM stored {where}),
-r AS (
-  SELECT 1 AS stage_no, 'Sessions' AS stage, s AS count, s AS sessions FROM c UNION ALL
-  SELECT 2, 'Views', v, s FROM c UNION ALL SELECT 3, 'Carts', c, s FROM c UNION ALL
-  SELECT 4, 'Checkouts', k, s FROM c UNION ALL SELECT 5, 'Purchases', p, s FROM c)
+WITH {STORED}, chosen AS (SELECT event_type FROM stored {where}),
+stages (stage_no, stage, event_type) AS (
+  VALUES (1, 'Sessions', 'session_start'), (2, 'Views', 'product_view'), (3, 'Carts', 'add_to_cart'),
+         (4, 'Checkouts', 'checkout_start'), (5, 'Purchases', 'purchase')),
+found AS (SELECT event_type, count(*) AS times FROM chosen GROUP BY event_type),
+counted AS (
+  SELECT stage_no, stage, CASE WHEN EXISTS (FROM chosen) THEN coalesce(times, 0) END AS count
+  FROM stages LEFT JOIN found USING (event_type))
 SELECT CAST(stage_no AS INTEGER) AS stage_no, stage, count,
-       CASE WHEN stage_no = 1 THEN CAST(100 AS DECIMAL(12,2)) ELSE {pct('count', 'sessions')} END AS conversion_rate
-FROM r
+       CASE stage WHEN 'Sessions' THEN CAST(100 AS DECIMAL(12,2))
+                  ELSE {pct('count', "(SELECT count FROM counted WHERE stage = 'Sessions')")} END AS conversion_rate
+FROM counted
 """
 
 

@@ -49,25 +49,25 @@ FROM l
 def cart_value(lines: DataFrame) -> DataFrame:
     """Per order: ``round(sum(price * quantity), 2)``, number of lines and the sorted items.
 
-    Lines without an order id belong to no order and are left out; grouping
-    them would pile every such line into one ever-growing item list.
+    A purchase without an order id is an order of its own, with a NULL ``order_id``.
     """
     item = F.struct("product_id", "price", "quantity")
-    return lines.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    lone_purchase = F.when(F.col("order_id").isNull(), F.col("event_id"))
+    return lines.groupBy("order_id", lone_purchase.alias("_lone_purchase")).agg(
         F.round(F.sum(F.col("price") * F.col("quantity")), 2).cast("decimal(12,2)").alias("cart_value"),
         F.count(F.lit(1)).alias("line_count"),
         F.sort_array(F.collect_list(item)).alias("items"),
-    )
+    ).drop("_lone_purchase")
 
 
 CART_VALUE_SQL = f"""
 WITH {STORED}, l AS (
-  SELECT order_id, unnest(items) AS item FROM stored
-  WHERE event_type = 'purchase' AND items IS NOT NULL AND order_id IS NOT NULL)
+  SELECT order_id, CASE WHEN order_id IS NULL THEN event_id END AS lone_purchase, unnest(items) AS item FROM stored
+  WHERE event_type = 'purchase' AND items IS NOT NULL)
 SELECT order_id, CAST(round(sum(item.price * item.quantity), 2) AS DECIMAL(12,2)) AS cart_value,
        count(*) AS line_count,
        list_sort(list({{'product_id': item.product_id, 'price': item.price, 'quantity': item.quantity}})) AS items
-FROM l GROUP BY order_id
+FROM l GROUP BY order_id, lone_purchase
 """
 
 

@@ -73,12 +73,12 @@ def test_a_value_that_moves_between_nested_fields_is_another_payload(spark):
     assert quality.duplicate_event_report(table).first().distinct_payloads == 2
 
 
-def test_a_null_product_has_one_row_per_date(spark, sf0001):
+def test_a_null_product_has_no_row(spark, sf0001):
     item = "array<struct<product_id:string,product_name:string,price:decimal(10,2),quantity:int,subtotal:decimal(10,2)>>"
     rows = [("c", NOON, "add_to_cart", "u", None, None, None), ("p", NOON, "purchase", "u", None, "o", [(None, "x", Decimal(1), 1, Decimal(1))])]
     stored = spark.createDataFrame(rows, f"event_id string, event_time timestamp, event_type string, user_id string, product_id string, order_id string, items {item}")
     got = rollups.daily_product_metrics(stored, catalog_products(spark, sf0001)).collect()
-    assert [(r.product_id, r.cart_adds, r.units_sold) for r in got] == [(None, 1, 1)]
+    assert got == []
 
 
 def test_a_damaged_hourly_rollup_is_flagged(spark, sf0001):
