@@ -9,6 +9,7 @@ that view.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,19 @@ def stored_events(events: DataFrame, whole_rows: bool = False) -> DataFrame:
     )
 
 
+def stored_events_on(events: DataFrame, dates: list[dt.date], *types: str) -> DataFrame:
+    """The stored events of some dates (and types), without de-duplicating the whole history.
+
+    Only events with some copy on those dates are looked at, with all their
+    copies, as the first one decides an event's date.
+    """
+    wanted = event_date().isin(dates)
+    if types:
+        wanted = wanted & is_type(*types)
+    ids = events.filter(wanted).select("event_id").distinct()
+    return stored_events(events.join(ids, "event_id", "left_semi")).filter(wanted)
+
+
 def is_type(*types: str) -> Column:
     """True for rows whose ``event_type`` is one of ``types`` (exact match)."""
     return F.col("event_type").isin(*types)

@@ -16,11 +16,11 @@ from clickflow.operators.events import PURCHASE, SESSION_END, event_date
 from clickflow.operators.reference_sql import STORED, pct, utc_date
 
 
-def order_lines(stored: DataFrame) -> DataFrame:
-    """One row per purchased item with ``line_subtotal = round(price * quantity, 2)``."""
+def order_lines(stored: DataFrame, *keep: str) -> DataFrame:
+    """One row per purchased item with ``line_subtotal = round(price * quantity, 2)``; ``keep`` names further columns."""
     return (
         stored.filter(F.col("event_type") == PURCHASE)
-        .select("event_id", "order_id", "event_time", F.posexplode("items").alias("pos", "item"))
+        .select("event_id", "order_id", "event_time", *keep, F.posexplode("items").alias("pos", "item"))
         .select(
             "event_id", "order_id",
             (F.col("pos") + 1).cast("int").alias("line_no"),
@@ -30,7 +30,7 @@ def order_lines(stored: DataFrame) -> DataFrame:
             F.col("item.quantity").alias("quantity"),
             F.round(F.col("item.price") * F.col("item.quantity"), 2).cast("decimal(12,2)")
             .alias("line_subtotal"),
-            "event_time",
+            "event_time", *keep,
         )
     )
 

@@ -23,7 +23,8 @@ from clickflow.operators import (
     events as ev, funnels, messages, metrics, orders, products, quality, reports, rollups, sessions,
     traffic, users, windows,
 )
-from clickflow.plans import history, sql_views
+from clickflow.functions.time import ts_literal
+from clickflow.plans import event_table, history, sales, sql_views
 from clickflow.plans import rollups as rollup_plan
 from clickflow.sources import tables
 from clickflow.streaming import jobs, live
@@ -289,14 +290,26 @@ def rollup_refresh(spark, folder, late_seconds: int = 4200, refreshed_at=None):
         (F.col("ingested_at") >= F.lit(refreshed_at))
         & (F.unix_micros("ingested_at") - F.unix_micros("event_time") > late_seconds * 1_000_000))
     changes = loaded.select("event_time", "user_id").unionByName(late.select("event_time", "user_id"))
-    flat_loaded = loaded.select(
-        *[c for c in loaded.columns if c not in ("city", "country", "exit_reason")],
-        F.struct("city", "country").alias("location"), F.col("exit_reason").alias("reason"))
-    everything = stored.unionByName(flat_loaded, allowMissingColumns=True)
+    everything = stored.unionByName(history.loaded_events(loaded), allowMissingColumns=True)
     return rollup_plan.refresh_rollups(spark, everything, tables.catalog_products(spark, folder),
                                        changes, f"{run}/rollups")
 
 
+def nightly_sales_update(spark, folder):
+    """Load the backlog with all event fields, then rebuild product sales for the dates it touched."""
+    return sales.update_sales(spark, tables.table_path(folder, tables.EVENT_MESSAGES), _events(spark, folder),
+                              run_folder(spark, "nightly_sales"))
+
+
+def clean_event_table(spark, folder, second_load=dt.datetime(2026, 3, 14)):
+    """Build the clean event table from the loads before ``second_load``, then bring it up to date with the rest."""
+    events, table = _events(spark, folder), f"{run_folder(spark, 'clean_events')}/events"
+    is_first = F.coalesce(F.col("ingested_at") < ts_literal(second_load), F.lit(False))
+    for load in (events.filter(is_first), events.filter(~is_first)):
+        event_table.update_event_table(spark, table, load)
+    return event_table.read_event_table(spark, table).select("event_date", *events.columns)
+
+
 # Sessions, orders and users.
 
 def session_summary(spark, folder):

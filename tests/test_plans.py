@@ -194,7 +194,7 @@ def test_history_load_does_not_depend_on_batch_sizes(spark, odd_folder):
     known = shop_events(spark, odd_folder).select("event_id")
     history.load_backlog(spark, table_path(odd_folder, "event_messages"), f"{run}/one", f"{run}/q1", f"{run}/c1",
                          known_ids=known)
-    history.write_replay_files(event_messages(spark, odd_folder), f"{run}/arrivals", 4, order="kafka_timestamp")
+    event_messages(spark, odd_folder).repartition(4, "offset").write.parquet(f"{run}/arrivals")  # in no order of arrival
     history.load_backlog(spark, f"{run}/arrivals", f"{run}/many", f"{run}/q2", f"{run}/c2", known_ids=known,
                          files_per_trigger=1)
     cols = ["event_id", "topic", "event_time", "event_type", "session_id", "user_id"]
