@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.functions.joins import sent_if_small
 from clickflow.functions.time import ts_literal
 
 # Event type names as the shop emits them.  Matching is exact: a differently
@@ -60,19 +61,23 @@ def stored_events(events: DataFrame, whole_rows: bool = False) -> DataFrame:
     )
 
 
-def stored_events_on(events: DataFrame, dates: list[dt.date], *types: str) -> DataFrame:
-    """The stored events of some dates (and types), without de-duplicating the whole history.
+def stored_events_where(events: DataFrame, wanted: Column) -> DataFrame:
+    """The stored events for which ``wanted`` holds, without de-duplicating the whole history.
 
-    Only events with some copy on those dates are looked at, with all their
-    copies, as the first one decides an event's date.
+    Only events with some copy that fits are looked at, with all their
+    copies, as the first one decides.  A day's ids are few next to the
+    history, so they are sent to it; more ids than that shuffle both.
     """
-    wanted = event_date().isin(dates)
-    if types:
-        wanted = wanted & is_type(*types)
-    ids = events.filter(wanted).select("event_id").distinct()
+    ids = sent_if_small(events.filter(wanted).select("event_id").distinct())
     return stored_events(events.join(ids, "event_id", "left_semi")).filter(wanted)
 
 
+def in_dates(first: dt.date, last: dt.date | None = None) -> Column:
+    """Whether an event lies between two UTC dates, both included; as a time range, which skips row groups."""
+    since = F.col("event_time") >= F.lit(first).cast("timestamp")
+    return since if last is None else since & (F.col("event_time") < F.date_add(F.lit(last), 1).cast("timestamp"))
+
+
 def is_type(*types: str) -> Column:
     """True for rows whose ``event_type`` is one of ``types`` (exact match)."""
     return F.col("event_type").isin(*types)

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.events import ADD_TO_CART, PRODUCT_VIEW, event_date
-from clickflow.operators.reference_sql import STORED, utc_date
+from clickflow.functions.numeric import percent
+from clickflow.operators.events import ADD_TO_CART, PRODUCT_VIEW, PURCHASE, event_date
+from clickflow.operators.reference_sql import STORED, pct, utc_date
 
 
 def row_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ()) -> F.Column:
@@ -92,6 +93,37 @@ FROM d GROUP BY 1
 """
 
 
+def restated_daily_figures(stored: DataFrame, report_hour: int = 2) -> DataFrame:
+    """Per event date: the figures known at ``report_hour`` (UTC) of the next day beside those known now."""
+    drawn = F.date_add(event_date(), 1).cast("timestamp") + F.make_dt_interval(hours=F.lit(report_hour))
+    in_time = F.coalesce(F.col("ingested_at") <= drawn, F.lit(False))
+    bought = F.col("event_type") == PURCHASE
+    revenue = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("total_amount"))), F.lit(0)).cast("decimal(20,2)")
+    figures = stored.withColumns({"_in_time": in_time, "_bought": bought}).groupBy(event_date().alias("event_date")).agg(
+        F.count_if("_in_time").alias("reported_events"), F.count(F.lit(1)).alias("final_events"),
+        F.count_if(F.col("_in_time") & F.col("_bought")).alias("reported_purchases"),
+        F.count_if("_bought").alias("final_purchases"),
+        revenue(F.col("_in_time") & F.col("_bought")).alias("reported_revenue"),
+        revenue(F.col("_bought")).alias("final_revenue"))
+    cents = lambda money: (money * 100).cast("decimal(38,0)")
+    reported, final = cents(F.col("reported_revenue")), cents(F.col("final_revenue"))
+    return figures.withColumn("revenue_change", percent(final - reported, reported))
+
+
+RESTATED_DAILY_FIGURES_SQL = f"""
+WITH {STORED}, e AS (
+  SELECT {utc_date()} AS event_date, event_type = 'purchase' AS bought, total_amount,
+         timezone('UTC', ingested_at) <= {utc_date()} + INTERVAL 26 HOUR AS in_time FROM stored),
+f AS (
+  SELECT event_date, count(*) FILTER (WHERE in_time) AS reported_events, count(*) AS final_events,
+         count(*) FILTER (WHERE in_time AND bought) AS reported_purchases, count(*) FILTER (WHERE bought) AS final_purchases,
+         CAST(coalesce(sum(total_amount) FILTER (WHERE in_time AND bought), 0) AS DECIMAL(20,2)) AS reported_revenue,
+         CAST(coalesce(sum(total_amount) FILTER (WHERE bought), 0) AS DECIMAL(20,2)) AS final_revenue
+  FROM e GROUP BY 1)
+SELECT *, {pct('100 * (final_revenue - reported_revenue)', '100 * reported_revenue')} AS revenue_change FROM f
+"""
+
+
 def orphan_references(stored: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """User and product ids on events that the profile or catalogue tables do not know.
 

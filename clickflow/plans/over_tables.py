@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from clickflow.config import apply_defaults, run_folder
 from clickflow.operators import (
-    events as ev, funnels, messages, metrics, orders, products, quality, reports, rollups, sessions,
+    attribution, events as ev, funnels, messages, metrics, orders, products, quality, reports, rollups, sessions,
     traffic, users, windows,
 )
 from clickflow.functions.time import ts_literal
 from clickflow.plans import event_table, history, sales, sql_views
 from clickflow.plans import rollups as rollup_plan
-from clickflow.sources import tables
+from clickflow.sources import sinks, tables
 from clickflow.streaming import jobs, live
 from clickflow.streaming import metrics as stream_metrics
 from clickflow.streaming.runner import file_stream
@@ -46,6 +46,10 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return ev.stored_events(_events(spark, folder))
 
 
+def _stored_in(spark: SparkSession, folder: str, first: dt.date, last: dt.date | None = None) -> DataFrame:
+    return ev.stored_events_where(_events(spark, folder), ev.in_dates(first, last))
+
+
 def _event_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     path = tables.table_path(folder, tables.SHOP_EVENTS)
     return file_stream(spark, path, _events(spark, folder).schema, files_per_trigger)
@@ -64,8 +68,10 @@ def parse_events(spark, folder):
 
 
 def rejected_messages(spark, folder):
-    """Messages that cannot be stored, each with its sorted reasons and the raw text."""
-    return messages.rejected_messages(_messages(spark, folder))
+    """Quarantine the messages that cannot be stored, each with its sorted reasons and the raw text."""
+    path = f"{run_folder(spark, 'rejected_messages')}/quarantine"
+    messages.rejected_messages(_messages(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_events(spark, folder):
@@ -137,24 +143,24 @@ def table_stats(spark, folder):
     return reports.table_stats(_stored(spark, folder))
 
 
-def day_summary(spark, folder):
+def day_summary(spark, folder, day=dt.date(2026, 3, 13)):
     """One day's users, sessions, events, purchases and revenue."""
-    return reports.day_summary(_stored(spark, folder))
+    return reports.day_summary(_stored_in(spark, folder, day, day), day)
 
 
-def daily_trend(spark, folder):
+def daily_trend(spark, folder, as_of=dt.date(2026, 3, 15), days: int = 7):
     """Per date since ``as_of - days`` (no upper bound): users, sessions, purchases, revenue."""
-    return reports.daily_trend(_stored(spark, folder))
+    return reports.daily_trend(_stored_in(spark, folder, as_of - dt.timedelta(days)), as_of, days)
 
 
-def conversion_funnel(spark, folder):
+def conversion_funnel(spark, folder, day=dt.date(2026, 3, 13)):
     """The five-stage funnel of one day, as percent of session starts."""
-    return funnels.conversion_funnel(_stored(spark, folder))
+    return funnels.conversion_funnel(_stored_in(spark, folder, day, day), day)
 
 
-def hourly_traffic(spark, folder):
+def hourly_traffic(spark, folder, day=dt.date(2026, 3, 9)):
     """Events and distinct users per hour of one day; empty hours have no row."""
-    return reports.hourly_traffic(_stored(spark, folder))
+    return reports.hourly_traffic(_stored_in(spark, folder, day, day), day)
 
 
 def event_type_breakdown(spark, folder):
@@ -295,6 +301,27 @@ def rollup_refresh(spark, folder, late_seconds: int = 4200, refreshed_at=None):
                                        changes, f"{run}/rollups")
 
 
+def backlog_load_audit(spark, folder):
+    """Account for every message of a load: rejected, repeated, already stored or loaded, and missing offsets."""
+    return messages.load_audit(_messages(spark, folder), _events(spark, folder))
+
+
+def restated_daily_figures(spark, folder):
+    """Per date: the figures known the next morning beside today's, to show what late events changed."""
+    return quality.restated_daily_figures(_stored(spark, folder))
+
+
+def stock_cover(spark, folder):
+    """Per catalogue product: how many days its stock lasts at last week's rate of sale."""
+    return products.stock_cover(_stored_in(spark, folder, dt.date(2026, 3, 9), dt.date(2026, 3, 15)),
+                                tables.catalog_products(spark, folder))
+
+
+def purchase_attribution(spark, folder):
+    """Credit each purchase to the outside source that last brought its user to the shop."""
+    return attribution.purchase_attribution(_stored(spark, folder))
+
+
 def nightly_sales_update(spark, folder):
     """Load the backlog with all event fields, then rebuild product sales for the dates it touched."""
     return sales.update_sales(spark, tables.table_path(folder, tables.EVENT_MESSAGES), _events(spark, folder),
@@ -494,12 +521,16 @@ def current_revenue(spark, folder):
 
 def metric_snapshot_upsert(spark, folder):
     """Per metric, the value of its newest window: a late older window never replaces a newer one."""
-    return metrics.metric_snapshot(_events(spark, folder))
+    store = run_folder(spark, "metric_snapshot")
+    sinks.snapshot_sink(store)(metrics.minute_metrics(_events(spark, folder)), 0)
+    return sinks.read_snapshot(spark, store).select("metric_key", "window_start", "value_json")
 
 
 def metric_history(spark, folder):
     """One (window_start, metric_name, metric_value) row per window and non-NULL metric."""
-    return metrics.metric_history(_events(spark, folder))
+    store = run_folder(spark, "metric_history")
+    sinks.history_sink(store)(metrics.minute_metrics(_events(spark, folder)), 0)
+    return spark.read.parquet(store).select("window_start", "metric_name", "metric_value")
 
 
 def metric_lookup(spark, folder):

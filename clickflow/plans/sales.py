@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.events import PURCHASE, event_date, stored_events_on
+from clickflow.operators.events import PURCHASE, event_date, in_dates, is_type, stored_events_where
 from clickflow.operators.orders import order_lines
 from clickflow.plans import history
 from clickflow.plans.rollups import write_by_date
@@ -42,7 +42,8 @@ def update_sales(spark: SparkSession, messages_path: str, events: DataFrame, fol
     sales = f"{folder}/sales"
     if touched:
         dates = [row["date"] for row in touched]
-        old = stored_events_on(events, dates, PURCHASE).withColumn("is_loaded", F.lit(False))
+        bought = in_dates(min(dates), max(dates)) & event_date().isin(dates) & is_type(PURCHASE)
+        old = stored_events_where(events, bought).withColumn("is_loaded", F.lit(False))
         new = loaded.filter(event_date().isin(dates)).withColumn("is_loaded", F.lit(True))
         write_by_date(product_sales(old.unionByName(new, allowMissingColumns=True)), sales)
         spark.createDataFrame(touched, counts.schema).write.mode("append").parquet(f"{folder}/rebuilt")

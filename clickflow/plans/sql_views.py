@@ -20,22 +20,20 @@ CONVERSION_FUNCTION_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION calculate_conversion_rate(p_date DATE)
 RETURNS TABLE (stage_no INT, stage STRING, count BIGINT, conversion_rate DECIMAL(12,2))
 RETURN
-  WITH c AS (
-    SELECT CAST(sum(CASE WHEN event_type = 'session_start' THEN 1 ELSE 0 END) AS BIGINT) AS s,
-           CAST(sum(CASE WHEN event_type = 'product_view' THEN 1 ELSE 0 END) AS BIGINT) AS v,
-           CAST(sum(CASE WHEN event_type = 'add_to_cart' THEN 1 ELSE 0 END) AS BIGINT) AS c,
-           CAST(sum(CASE WHEN event_type = 'checkout_start' THEN 1 ELSE 0 END) AS BIGINT) AS k,
-           CAST(sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS BIGINT) AS p
-    FROM stored_events
+  WITH chosen AS (
+    SELECT event_type FROM stored_events
     WHERE event_time >= CAST(p_date AS TIMESTAMP) AND event_time < CAST(date_add(p_date, 1) AS TIMESTAMP)),
-  r AS (SELECT s AS sessions, stack(5, 1, 'Sessions', s, 2, 'Views', v, 3, 'Carts', c,
-                                       4, 'Checkouts', k, 5, 'Purchases', p) AS (stage_no, stage, count)
-        FROM c)
-  SELECT CAST(stage_no AS INT), stage, count,
+  found AS (SELECT event_type, count(*) AS times FROM chosen GROUP BY event_type),
+  counted AS (
+    SELECT stage_no, stage, CASE WHEN sum(times) OVER () > 0 THEN coalesce(times, 0) END AS count
+    FROM VALUES (1, 'Sessions', 'session_start'), (2, 'Views', 'product_view'), (3, 'Carts', 'add_to_cart'),
+                (4, 'Checkouts', 'checkout_start'), (5, 'Purchases', 'purchase') AS stages (stage_no, stage, event_type)
+    FULL JOIN found USING (event_type)),
+  compared AS (SELECT *, max(CASE stage_no WHEN 1 THEN count END) OVER () AS sessions FROM counted)
+  SELECT stage_no, stage, count,
          CASE WHEN stage_no = 1 THEN CAST(100 AS DECIMAL(12,2))
-              WHEN sessions IS NULL OR sessions = 0 OR count IS NULL THEN NULL
-              ELSE {_PCT.format(n='count', d='sessions')} END
-  FROM r
+              WHEN sessions > 0 THEN {_PCT.format(n='count', d='sessions')} END
+  FROM compared WHERE stage_no IS NOT NULL
 """
 
 

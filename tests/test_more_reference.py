@@ -1,10 +1,10 @@
-"""Jobs whose results DuckDB can state exactly: delivery stats, new events, the export, the SQL views."""
+"""Whole jobs, from their tables to their results, against DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
-from clickflow.operators import messages
+from clickflow.operators import attribution, funnels, messages, metrics, products, quality, reports
 from clickflow.plans import history, over_tables, sql_views
 from tests.compare import assert_same
 
@@ -12,6 +12,15 @@ CASES = {
     "delivery_stats": (over_tables.delivery_stats, messages.DELIVERY_STATS_SQL),
     "new_events": (over_tables.new_events, messages.NEW_EVENTS_SQL),
     "history_export": (over_tables.history_export, history.HISTORY_EXPORT_SQL),
+    "restated_daily_figures": (over_tables.restated_daily_figures, quality.RESTATED_DAILY_FIGURES_SQL),
+    "stock_cover": (over_tables.stock_cover, products.STOCK_COVER_SQL),
+    "purchase_attribution": (over_tables.purchase_attribution, attribution.PURCHASE_ATTRIBUTION_SQL),
+    "day_summary": (over_tables.day_summary, reports.DAY_SUMMARY_SQL),
+    "daily_trend": (over_tables.daily_trend, reports.DAILY_TREND_SQL),
+    "hourly_traffic": (over_tables.hourly_traffic, reports.HOURLY_TRAFFIC_SQL),
+    "conversion_funnel": (over_tables.conversion_funnel, funnels.CONVERSION_FUNNEL_SQL),
+    "metric_snapshot_upsert": (over_tables.metric_snapshot_upsert, metrics.METRIC_SNAPSHOT_SQL),
+    "metric_history": (over_tables.metric_history, metrics.METRIC_HISTORY_SQL),
     "sql_report_views": (over_tables.sql_report_views, sql_views.REPORT_VIEWS_FUNNEL_SQL),
 }
 
@@ -26,3 +35,22 @@ def test_matches_reference(spark, sf001, name):
 def test_matches_reference_on_odd_rows(spark, odd_folder, name):
     run, sql = CASES[name]
     assert_same(run(spark, odd_folder), odd_folder, sql)
+
+
+def test_load_audit_adds_up(spark, odd_folder):
+    audit = over_tables.backlog_load_audit(spark, odd_folder).collect()
+    total = lambda name: sum(r[name] for r in audit)
+    assert total("loaded") == over_tables.history_load(spark, odd_folder).count() > 0
+    assert total("rejected") == over_tables.rejected_messages(spark, odd_folder).count() > 0
+    assert all(r.messages == r.rejected + r.repeated + r.already_stored + r.loaded for r in audit)
+
+
+def test_load_audit_of_a_few_messages(spark):
+    """Made-up messages: two of one event, a stored one, a broken one, and a gap of two offsets."""
+    event = '{"event_id": "%s", "event_type": "t", "session_id": "s", "user_id": "u", "timestamp": "2026-03-02T10:00:00"}'
+    rows = [("a", 0, 3, 2, event % "x"), ("a", 0, 6, 3, "{"), ("b", 1, 1, 1, event % "x"), ("b", 1, 2, 1, event % "old")]
+    sent = spark.createDataFrame(rows, "topic string, partition int, offset long, second int, value string").selectExpr(
+        "topic", "partition", "offset", "timestamp_seconds(second) AS kafka_timestamp", "CAST(NULL AS BINARY) AS key",
+        "CAST(value AS BINARY) AS value")
+    got = messages.load_audit(sent, spark.createDataFrame([("old",), ("old",)], "event_id string")).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 0, 2, 1, 1, 0, 0, 3, 6, 2), ("b", 1, 2, 0, 0, 1, 1, 1, 2, 0)]

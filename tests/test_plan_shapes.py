@@ -39,7 +39,7 @@ def test_no_python_udfs(spark, sf0001, name):
         assert node not in plan, (name, node)
 
 
-@pytest.mark.parametrize("name", ["conversion_funnel", "funnel_all_time", "funnel_dropoff", "purchase_funnel",
+@pytest.mark.parametrize("name", ["funnel_all_time", "funnel_dropoff", "purchase_funnel",
                                   "view_conversion", "conversion_vs_target"])
 def test_one_scan_per_funnel(spark, sf0001, name):
     plan = _plan(getattr(over_tables, name)(spark, sf0001))
@@ -57,3 +57,11 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(event_time), GreaterThanOrEqual(event_time" in plan
     lookup = _plan(over_tables.metric_lookup(spark, sf0001))
     assert "LessThanOrEqual(updated_at" in lookup
+
+
+@pytest.mark.parametrize("name", ["conversion_funnel", "day_summary", "hourly_traffic", "daily_trend"])
+def test_reports_on_some_days_shuffle_only_their_events(spark, sf0001, name):
+    """The ids of those days go to the history; only the copies they find are de-duplicated."""
+    plan = getattr(over_tables, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(event_id.*?BroadcastHashJoin \[event_id[^\n]*LeftSemi", plan, re.DOTALL)
+    assert "GreaterThanOrEqual(event_time" in plan
