@@ -4,7 +4,7 @@ The corpus is cut into shards that fit a task's memory.  A phrase that is
 frequent overall must reach its share of the support in at least one shard, so
 each shard is mined completely at its share, and the phrases that some shard
 reports are then counted in the whole corpus.  Longer phrases are only looked
-for where all their word pairs may be frequent.
+for where the phrases within them may be frequent.
 
 What is frequent is told to all tasks as a bit table of fixed size.  Its
 rare false hits cost time, never a result, as the last counts are exact.
@@ -155,28 +155,26 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[tup
         size -= shard_words
 
 
-def _locally_frequent(texts: DataFrame, lengths: tuple[int, ...], parts: np.ndarray, part_length: int,
+def _locally_frequent(texts: DataFrame, length: int, parts: np.ndarray,
                       support: int, total: int, shard_words: int) -> DataFrame:
-    """The ``key`` of every phrase that reaches its share of the support in some shard.
+    """The ``key`` of every phrase of ``length`` words that reaches its share of the support in some shard.
 
-    Only phrases whose runs of ``part_length`` words are all in the table ``parts`` are counted.
+    Only phrases whose two parts of one word less are in the table ``parts`` are counted.
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, starts in _shards(batches, shard_words):
-            part_keys, whole = words.phrases(part_length)
+            part_keys, whole = words.phrases(length - 1)
             fits = _contains(parts, part_keys) & whole
-            for length in lengths:
-                keys, whole = words.phrases(length)
-                for k in range(length - part_length + 1):
-                    whole = whole & fits[k:k + len(whole)]
-                whole[starts:] = False
-                keys = np.sort(keys[whole])
-                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, int)
-                times = np.diff(np.append(first, len(keys)))
-                enough = times * total >= support * starts
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first][enough].view(np.int64)), pa.array(times[enough])], ["key", "times"])
+            keys, whole = words.phrases(length)
+            whole = whole & fits[:len(whole)] & fits[1:len(whole) + 1]
+            whole[starts:] = False
+            keys = np.sort(keys[whole])
+            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, int)
+            times = np.diff(np.append(first, len(keys)))
+            enough = times * total >= support * starts
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[first][enough].view(np.int64)), pa.array(times[enough])], ["key", "times"])
 
     reported = texts.mapInArrow(mine, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
     # Shards whose share of the support is one occurrence at most report every phrase, so these sums are complete.
@@ -221,11 +219,12 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", su
     words = words.where("word IS NOT NULL")
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-    single = _bit_table(words.select("key"))
-    pairs = _bit_table(_locally_frequent(texts, (2,), single, 1, support, total, shard_words))
-    longer = _bit_table(_locally_frequent(
-        texts, tuple(range(3, LONGEST + 1)), pairs, 2, support, total, shard_words))
-    phrases = _counted(texts, pairs | longer, support, shard_words)
+    parts = _bit_table(words.select("key"))
+    candidates = np.zeros_like(parts)
+    for length in range(2, LONGEST + 1):
+        parts = _bit_table(_locally_frequent(texts, length, parts, support, total, shard_words))
+        candidates |= parts
+    phrases = _counted(texts, candidates, support, shard_words)
     return _best(phrases, words, sizes, most, cover_percent)
 
 
