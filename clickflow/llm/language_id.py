@@ -227,5 +227,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores[some] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         return [pa.array(names, pa.string()), scores]
 
-    return with_text_columns(docs, "lang_pred string, score double", predict, block_chars=500_000,
+    return with_text_columns(docs, "lang_pred string, score double", predict, block_chars=200_000,
                              finish=word_scores.cache_clear)

@@ -31,7 +31,7 @@ THRESHOLD_PERCENT = 75
 #: So many of the most frequent shingles are told to all tasks.  The rest tie for rare, which changes no result.
 FREQUENT_SHINGLES = 100_000
 #: Shingles that a task holds before it counts them.
-HELD_SHINGLES = 2_000_000
+HELD_SHINGLES = 1_000_000
 SIGNATURE_BITS = 512
 
 
