@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 TURNS = "array<struct<role:string,text:string>>"
 #: The escape comes last when reading back: each code is two characters and every backslash begins one.
@@ -60,50 +61,90 @@ def fingerprint(paths: Column) -> Column:
     return F.sha2(F.array_join(F.array_sort(F.array_distinct(paths)), "\n"), 256)
 
 
-def field_paths(record: Column) -> Column:
+def json_paths(record: Column) -> Column:
     """The paths of a JSON object's fields; fields of listed objects appear as ``list[].field``.
 
-    The first element of a list stands for all, as lists hold elements of one kind.
+    All elements of a list count, so a list of mixed objects has paths of its own.
     """
     fields = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
 
     def inner(name: Column) -> Column:
         value = F.try_variant_get(F.try_parse_json(record), F.lit("$"), "map<string,variant>")[name]
-        listed = F.json_object_keys(F.to_json(F.try_variant_get(value, "$[0]", "variant")))
+        elements = F.try_variant_get(value, "$", "array<map<string,variant>>")
+        listed = F.flatten(F.transform(elements, lambda e: F.coalesce(F.map_keys(e), F.array().cast("array<string>"))))
         return F.when(F.coalesce(F.size(listed), F.lit(0)) > 0, F.transform(listed, lambda f: F.concat(name, F.lit("[]."), f))
                       ).otherwise(F.array(name))
 
     return F.flatten(F.transform(fields, inner))
 
 
+def _listed_fields(kind: DataType) -> list[str] | None:
+    """The field names of a list of structs; None for other types."""
+    return kind.elementType.names if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType) else None
+
+
+def struct_paths(record: Column, kind: StructType) -> Column:
+    """The same paths for a struct: those of its fields that hold a value in this row."""
+    found = []
+    for field in kind:
+        value, listed = record[field.name], _listed_fields(field.dataType)
+        if listed is None:
+            found.append(F.when(value.isNotNull(), F.lit(field.name)))
+        for name in listed or ():
+            found.append(F.when(F.exists(value[name], F.isnotnull), F.lit(f"{field.name}[].{name}")))
+    return F.array_compact(F.array(*found))
+
+
+def _parsed(record: Column, layout: Layout) -> Column:
+    """The fields of ``layout`` in a JSON object, as a struct."""
+    if layout.messages:
+        return F.struct(F.from_json(
+            F.get_json_object(record, f"$.{layout.messages}"),
+            f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>").alias(layout.messages))
+    return F.from_json(record, ", ".join(f"`{name}` string" for name in layout.paths))
+
+
 def _turns(record: Column, layout: Layout) -> Column:
     if layout.messages:
-        listed = F.from_json(
-            F.get_json_object(record, f"$.{layout.messages}"), f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
-        return F.transform(listed, lambda m: F.struct(
+        return F.transform(record[layout.messages], lambda m: F.struct(
             m[layout.role].alias("role"), F.coalesce(m[layout.text], F.lit("")).alias("text")))
-    names = sorted({name for _, fields in layout.turns for name in fields})
-    values = F.from_json(record, ", ".join(f"`{name}` string" for name in names))
-    turns = [F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *[F.nullif(values[f], F.lit("")) for f in fields]).alias("text"))
+    turns = [F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *[F.nullif(record[f], F.lit("")) for f in fields]).alias("text"))
              for role, fields in layout.turns]
     return F.array(*turns)
 
 
+def _can_hold(kind: StructType, layout: Layout) -> bool:
+    """Whether a struct has all fields of ``layout``."""
+    listed = {f.name: _listed_fields(f.dataType) for f in kind}
+    if layout.messages:
+        return {layout.role, layout.text} <= set(listed.get(layout.messages) or ())
+    return set(layout.paths) <= set(listed)
+
+
 def canonical_turns(records: DataFrame, record: str = "record", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with ``layout``, the fingerprint, and ``turns``.
 
-    ``record`` holds a JSON object.  Text that is not one, or a layout without
-    a mapping, gives NULL turns, so callers can count and keep such rows.  A
-    NULL text is an empty one.  Input columns of these names are replaced.
+    ``record`` holds a JSON object or a struct.  Structs take texts of any
+    length; Spark's JSON functions stop at about 20 million characters, and a
+    longer JSON text counts as unreadable.  Text that is not an object, or a
+    layout without a mapping, gives NULL turns, so callers can count and keep
+    such rows.  A NULL text is an empty one.  Input columns of these names are
+    replaced.
     """
+    kind, source = records.schema[record].dataType, F.col(record)
+    nested = isinstance(kind, StructType)
     known = F.col("layout")
     turns = F.lit(None).cast(TURNS)
     for layout in layouts:
-        turns = F.when(known == fingerprint(F.array(*map(F.lit, layout.paths))), _turns(F.col(record), layout)).otherwise(turns)
+        if nested and not _can_hold(kind, layout):
+            continue
+        values = source if nested else _parsed(source, layout)
+        turns = F.when(known == fingerprint(F.array(*map(F.lit, layout.paths))), _turns(values, layout)).otherwise(turns)
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     renamed = F.transform(turns, lambda t: F.struct(
         F.coalesce(names[t["role"]], t["role"], F.lit("")).alias("role"), t["text"].alias("text")))
-    return records.withColumn("layout", fingerprint(field_paths(F.col(record)))).withColumn("turns", renamed)
+    paths = struct_paths(source, kind) if nested else json_paths(source)
+    return records.withColumn("layout", fingerprint(paths)).withColumn("turns", renamed)
 
 
 def escape(text: Column, codes=CODES) -> Column:
@@ -167,7 +208,7 @@ def records_from_rows(rows: DataFrame) -> DataFrame:
     message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(message)).alias("held")).select(
         "conv_id",
-        F.to_json(F.struct(F.transform("held", lambda m: F.struct(m["role"].alias("role"), m["text"].alias("text"))).alias("messages"))).alias("record"))
+        F.struct(F.transform("held", lambda m: F.struct(m["role"].alias("role"), m["text"].alias("content"))).alias("messages")).alias("record"))
 
 
 def chat_digests(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -128,6 +129,42 @@ def test_known_layouts_become_turns_and_read_back(spark):
     assert all(rows[i]["turns"] is None and rows[i]["formatted"] == "" for i in (90, 91, 92))
 
 
+def test_mixed_message_lists_have_no_layout(spark):
+    """A later message with its text under another field must not come back empty."""
+    mixed = {"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "text": "b"}]}  # made up for the test
+    rows = chat_format.canonical_turns(spark.createDataFrame([(json.dumps(mixed),)], "record string")).collect()
+    assert rows[0]["turns"] is None
+
+
+def test_structs_are_read_by_the_fields_they_fill(spark):
+    kind = "record struct<prompt:string,completion:string,response:string,messages:array<struct<role:string,content:string,text:string>>>"
+    records = [  # made up for the test
+        (("q", "a", None, None),), (("q", None, "b", None),), ((None, None, None, [("user", "x", None), ("bot", None, None)]),),
+        ((None, None, None, [("user", "x", None), ("bot", None, "y")]),), (("q", None, None, None),), (None,)]
+    rows = chat_format.canonical_turns(spark.createDataFrame(records, kind)).collect()
+    assert [None if r["turns"] is None else [tuple(t) for t in r["turns"]] for r in rows] == [
+        [("user", "q"), ("assistant", "a")], [("user", "q"), ("assistant", "b")], [("user", "x"), ("assistant", "")], None, None, None]
+
+
+def _digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_digests_equal_those_worked_out_in_python(spark):
+    long = "### long </turn> " * 1_300_000  # 22 million characters
+    rows = [  # made up for the test
+        (1, 1, "assistant", None, 0), (1, 0, "user", "q", 0), (2, 0, "odd:\nrole", "###", 0), (2, 1, None, "</turn>", 0),
+        (3, 0, "user", long, 0), (3, 1, "assistant", long, 0), (4, 0, "assistant", "\\t</turn>\\", 0), (4, 0, "assistant", "\\t</turn>\\", 0)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, record int")
+    got = {r["conv_id"]: r for r in chat_format.chat_digests(table).collect()}
+    for conv in (1, 2, 3, 4):
+        turns = [(role or "", text or "") for _, _, role, text, _ in sorted((r for r in rows if r[0] == conv), key=lambda r: r[1])]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        assert (got[conv]["n_turns"], got[conv]["turns_sha256"], got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (
+            len(turns), _digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(learned), _digest(learned))
+    assert chat_format.chat_digests(table.limit(0)).count() == 0
+
+
 def test_digests_of_rows_by_turn(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "q"), (2, 0, "odd:\nrole", "###"), (2, 1, None, "</turn>")]
     got = {r["conv_id"]: r for r in chat_format.chat_digests(
