@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from clickflow.config import apply_defaults, run_folder
 from clickflow.operators import (
-    attribution, events as ev, funnels, messages, metrics, orders, products, quality, reports, rollups, sessions,
-    traffic, users, windows,
+    attribution, carts, checks, events as ev, funnels, messages, metrics, orders, products, quality, reports, rollups,
+    sessions, traffic, uptime, users, windows,
 )
 from clickflow.functions.time import ts_literal
 from clickflow.plans import event_table, history, sales, sql_views
@@ -322,6 +322,24 @@ def purchase_attribution(spark, folder):
     return attribution.purchase_attribution(_stored(spark, folder))
 
 
+def abandoned_cart_reminders(spark, folder):
+    """Users who left products in a cart and bought nothing since, with mail address and cart."""
+    return carts.abandoned_cart_reminders(_stored(spark, folder), tables.shop_users(spark, folder))
+
+
+def data_quality_report(spark, folder):
+    """Check the event history, keep the ids of failing rows in a table, and count them per check."""
+    events, path = _events(spark, folder), f"{run_folder(spark, 'data_quality')}/failures"
+    checks.failing_rows(events, tables.shop_users(spark, folder), tables.catalog_products(spark, folder)).write.parquet(path)
+    return checks.data_quality_report(events, spark.read.parquet(path))
+
+
+def live_metric_uptime(spark, folder):
+    """Per live metric, how long it had a current value, and its gaps."""
+    apply_defaults(spark)
+    return uptime.live_metric_uptime(tables.metric_store(spark, folder))
+
+
 def nightly_sales_update(spark, folder):
     """Load the backlog with all event fields, then rebuild product sales for the dates it touched."""
     return sales.update_sales(spark, tables.table_path(folder, tables.EVENT_MESSAGES), _events(spark, folder),
