@@ -41,7 +41,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Settings the library relies on: UTC times and adaptive execution.
+    """Settings the library relies on: UTC times, adaptive execution and streaming state on disk.
 
     Event times are UTC instants; dates and hours are taken in UTC.  Adaptive
     execution coalesces small shuffle partitions and splits skewed ones (one
@@ -51,6 +51,7 @@ def apply_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    use_rocksdb_state(spark)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -12,8 +12,8 @@ row.  By default no watermark is set, so no row is ever dropped as late
 and state grows with the windows and ids seen (right for replaying a
 finite history).  On an endless stream pass ``lateness`` (for example
 ``"72 hours"``): windows older than the watermark are then evicted from
-state, and rows arriving later than that are dropped.  Large state belongs
-in the RocksDB state store (``clickflow.config.use_rocksdb_state``).
+state, and rows arriving later than that are dropped.  State lies on local
+disk, not in executor memory (``clickflow.config.use_rocksdb_state``).
 """
 
 from __future__ import annotations
