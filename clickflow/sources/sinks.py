@@ -13,19 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.operators.metrics import merge_snapshot, metric_history_rows, snapshot_rows
+from clickflow.streaming.runner import finished_writes
 
 SNAPSHOT_SCHEMA = "metric_key string, window_start timestamp, value_json string"
 
 
-def _latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(folder)
-    except Exception as err:  # no version written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.filter(F.col("version") == newest).drop("version")
+def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The newest version (one older than ``before``, if given); other versions are not opened."""
+    done = [n for n in finished_writes(spark, folder, "version") if before is None or n < before]
+    return spark.read.parquet(f"{folder}/version={done[-1]}") if done else None
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +40,7 @@ def snapshot_sink(folder: str, ttl_seconds: int = 300):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _latest_version(spark, folder)
+        previous = _latest_version(spark, folder, batch_id)
         updates = snapshot_rows(batch)
         merged = merge_snapshot(previous.select("metric_key", "window_start", "value_json"), updates) \
             if previous is not None else updates

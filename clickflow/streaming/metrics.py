@@ -32,9 +32,10 @@ def _paths(folder: str, name: str) -> tuple[str, str]:
     return f"{folder}/{name}/out", f"{folder}/{name}/checkpoint"
 
 
-def _run(stream: DataFrame, folder: str, name: str, mode: str = "update", transform=None) -> str:
+def _run(stream: DataFrame, folder: str, name: str, mode: str = "update", transform=None,
+         keys: list[str] | None = None) -> str:
     out, checkpoint = _paths(folder, name)
-    run_upserts(stream, out, checkpoint, mode=mode, transform=transform)
+    run_upserts(stream, out, checkpoint, mode=mode, transform=transform, keys=keys)
     return out
 
 
@@ -54,7 +55,7 @@ def _per_window_and_id(stream: DataFrame, folder: str, name: str, width: str, id
         F.count(F.lit(1)).alias("n"), *(extra or []))
     flat = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "id", *[c for c in counts.columns if c not in ("w", "id")])
-    out = _run(flat, folder, name)
+    out = _run(flat, folder, name, keys=["window_start", "id"])
     spark = stream.sparkSession
     return latest_rows(spark, out, ["window_start", "id"], flat.schema)
 
@@ -104,7 +105,7 @@ def revenue_per_minute(stream: DataFrame, folder: str, width: str = "1 minute",
         F.count("total_amount").alias("_n"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
              "revenue", "purchase_count", "_n")
-    out = _run(agg, folder, "revenue")
+    out = _run(agg, folder, "revenue", keys=["window_start"])
     final = latest_rows(stream.sparkSession, out, ["window_start"], agg.schema)
     return final.select("window_start", "window_end", "revenue", "purchase_count",
                         money_mean(F.col("revenue"), F.col("_n")).alias("avg_order_value"))
@@ -117,14 +118,14 @@ def trending_products(stream: DataFrame, folder: str, width: str = "5 minutes",
         .groupBy(window_of(width, slide).alias("w"), "product_id").agg(F.count(F.lit(1)).alias("views"))
         .select(F.col("w.start").alias("window_start"), "product_id", "views")
     )
-    out = _run(counts, folder, "trending")
+    out = _run(counts, folder, "trending", keys=["window_start", "product_id"])
     final = latest_rows(stream.sparkSession, out, ["window_start", "product_id"], counts.schema)
     return rank_in_windows(final, k)
 
 
 def running_type_counts(stream: DataFrame, folder: str) -> DataFrame:
     counts = type_counts(stream)
-    out = _run(counts, folder, "type_counts")
+    out = _run(counts, folder, "type_counts", keys=["event_type"])
     return latest_rows(stream.sparkSession, out, ["event_type"], counts.schema)
 
 
