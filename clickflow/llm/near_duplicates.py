@@ -7,9 +7,10 @@ few shingles, and only such pairs are looked at.  Three filters drop most of
 them unseen: by set size, by the position of the shared shingle, and by
 parity signatures, which bound how much the rest of the sets can differ.
 
-Equal sets count as one node from the start.  The other members of a group of
-copies are first compared with one of them; only sets that remain in
-different groups are then compared with each other.
+Equal sets count as one node from the start.  Where few sets share a shingle,
+all their pairs are looked at.  Where many do, they are often a group of
+copies: those are first compared with one of them, and only sets that remain
+in different groups are then compared with each other.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ FREQUENT_SHINGLES = 100_000
 #: Shingles that a task holds before it counts them.
 HELD_SHINGLES = 1_000_000
 SIGNATURE_BITS = 512
+#: Up to so many sets that share a shingle are compared with each other at once.
+FEW_SETS = 16
+ENTRY = ("node", "size", "position", "indexed")
 
 
 @dataclass
@@ -77,6 +81,23 @@ class ShingleSets:
                            minlength=self.n * SIGNATURE_BITS) % 2
         return np.packbits(bits.astype(bool)).view(np.int64)
 
+    def long_signatures(self) -> pa.ListArray:
+        """Signatures with at least a bit per shingle, for sets that are too large for the short ones; else NULL.
+
+        Their lengths double from one to the next, so a signature folds onto a shorter one.
+        """
+        large = self.sizes > SIGNATURE_BITS
+        bits = np.where(large, SIGNATURE_BITS, 0)
+        while (short := large & (bits < self.sizes)).any():
+            bits[short] *= 2
+        ends = np.cumsum(bits)
+        held = large[self.text]
+        text = self.text[held]
+        at = (ends - bits)[text] + (self.shingle[held] % bits[text].astype(np.uint64)).astype(np.int64)
+        parity = np.bincount(at, minlength=ends[-1] if len(ends) else 0) % 2
+        offsets = pa.array(np.append(0, ends // 64).astype(np.int32), mask=np.append(~large, False))
+        return pa.ListArray.from_arrays(offsets, np.packbits(parity.astype(bool)).view(np.int64))
+
     def distinct(self, nodes: np.ndarray) -> ShingleSets:
         """The same texts, with the shingles of each node's first text alone."""
         keep = np.zeros(self.n, bool)
@@ -90,7 +111,7 @@ def _describe(texts: list[str | None]) -> list:
     words = SIGNATURE_BITS // 64
     offsets = np.arange(0, (sets.n + 1) * words, words, dtype=np.int32)
     return [sets.sizes, pa.array(sets.nodes(), mask=sets.sizes == 0),
-            pa.ListArray.from_arrays(offsets, sets.signatures())]
+            pa.ListArray.from_arrays(offsets, sets.signatures()), sets.long_signatures()]
 
 
 def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -190,21 +211,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
 
 def _plausible(pairs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
     """The pairs that sizes and signatures leave open."""
-    sides = nodes.select("node", "size", "signature")
+    sides = nodes.select("node", "size", "signature", "long_signature")
     both = pairs.join(sides.alias("x"), F.col("a") == F.col("x.node")).join(
         sides.alias("y"), F.col("b") == F.col("y.node"))
-    return both.where(_sizes_fit("x", "y", threshold) & _difference_fits("x", "y", threshold)).select("a", "b")
+    return both.where(
+        _sizes_fit(F.col("x.size"), F.col("y.size"), threshold)
+        & _difference_fits("x", "y", threshold) & _long_difference_fits("x", "y", threshold)
+    ).select("a", "b")
 
 
-def _sizes_fit(a: str, b: str, threshold: int) -> Column:
-    smaller, larger = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
-    return 100 * smaller >= threshold * larger
+def _sizes_fit(a: Column, b: Column, threshold: int) -> Column:
+    return 100 * F.least(a, b) >= threshold * F.greatest(a, b)
 
 
-def _rests_fit(a: str, b: str, threshold: int) -> Column:
-    """Whether enough shingles follow for a link, when this is the first that two sets share."""
-    rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.position"), F.col(f"{b}.size") - F.col(f"{b}.position"))
-    return (100 + threshold) * rest >= threshold * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+def _may_link(a: Column, b: Column, threshold: int) -> Column:
+    """Whether sizes and positions allow a link, when this is the first shingle that two sets share."""
+    a_first = F.struct(a["size"], a["node"]) < F.struct(b["size"], b["node"])
+    rest = F.least(a["size"] - a["position"], b["size"] - b["position"])
+    return (
+        F.when(a_first, a["indexed"]).otherwise(b["indexed"]) & _sizes_fit(a["size"], b["size"], threshold)
+        & ((100 + threshold) * rest >= threshold * (a["size"] + b["size"]))
+    )
 
 
 def _difference_fits(a: str, b: str, threshold: int) -> Column:
@@ -214,21 +241,61 @@ def _difference_fits(a: str, b: str, threshold: int) -> Column:
     return (100 + threshold) * differing <= (100 - threshold) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
-    """Links between nodes that connect all documents that belong together."""
+def _long_difference_fits(a: str, b: str, threshold: int) -> Column:
+    """The same for the long signatures; true where they are missing or too different in length."""
+
+    def folded(bits: Column, length: Column) -> Column:
+        halves = F.zip_with(F.slice(bits, 1, length), F.slice(bits, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(bits) == 2 * length, halves).otherwise(bits)
+
+    of_a, of_b = F.col(f"{a}.long_signature"), F.col(f"{b}.long_signature")
+    length = F.least(F.size(of_a), F.size(of_b))
+    # Words without a partner give NULL, and so does their sum.
+    words = F.zip_with(folded(of_a, length), folded(of_b, length), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differing = F.aggregate(words, F.lit(0), lambda total, word: total + word)
+    fits = (100 + threshold) * differing <= (100 - threshold) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    return F.when(of_a.isNull() | of_b.isNull(), True).otherwise(F.coalesce(fits, F.lit(True)))
+
+
+def _shared_shingles(docs: DataFrame, threshold: int) -> DataFrame:
+    """The first shingles that several nodes share, checkpointed.
+
+    ``close`` lists the later nodes of the shingle that may link with this
+    one.  It is NULL where more than ``FEW_SETS`` nodes share the shingle;
+    ``pivot`` is one of them.
+    """
     group = Window.partitionBy("shingle")
     shared = (
         _first_shingles(docs, threshold)
         .withColumns({"pivot": F.min("node").over(group), "last": F.max("node").over(group)})
-        .where("pivot <> last").drop("last").distinct().checkpoint()
+        .where("pivot <> last").drop("last").distinct()
     )
-    stars = shared.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    compared = _plausible(stars, nodes, threshold).select(
+    by_node = group.orderBy("node")
+    entry = F.struct(*ENTRY)
+    met = shared.withColumns({
+        "held": F.count("*").over(by_node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "later": F.collect_list(entry).over(by_node.rowsBetween(1, FEW_SETS - 1)),
+        "own": entry,
+    })
+    close = F.filter("later", lambda other: _may_link(F.col("own"), other, threshold))
+    return (
+        met.withColumn("close", F.when(F.col("held") <= FEW_SETS, F.transform(close, lambda other: other["node"])))
+        .where("close IS NULL OR size(close) > 0").drop("held", "later", "own").checkpoint()
+    )
+
+
+def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
+    """Links between nodes that connect all documents that belong together."""
+    found = _shared_shingles(docs, threshold)
+    shared = found.where("close IS NULL").drop("close")
+    stars = shared.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    close = found.where("close IS NOT NULL").select(F.col("node").alias("a"), F.explode("close").alias("b"))
+    compared = _plausible(stars.union(close).distinct(), nodes, threshold).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).checkpoint()
     links = _verified(compared, docs, nodes, threshold).checkpoint()
     groups = connected_components(links)
 
-    # What remains: sets that share a shingle but are not in one group yet.
+    # What remains: sets that share a shingle with many others but are not in one group yet.
     entries = (
         shared.join(groups, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
@@ -240,14 +307,13 @@ def _links(docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
     ).where("groups > 1").drop("groups")
     open_entries = entries.join(main, "shingle").join(nodes.select("node", "signature"), "node")
     minor, other = open_entries.where("component <> main").alias("x"), open_entries.alias("y")
-    first = F.struct("x.size", "x.node") < F.struct("y.size", "y.node")
     candidates = minor.join(
         other,
         (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-        & F.when(first, F.col("x.indexed")).otherwise(F.col("y.indexed"))
-        & _sizes_fit("x", "y", threshold) & _rests_fit("x", "y", threshold) & _difference_fits("x", "y", threshold),
+        & _may_link(F.struct(*[f"x.{c}" for c in ENTRY]), F.struct(*[f"y.{c}" for c in ENTRY]), threshold)
+        & _difference_fits("x", "y", threshold),
     ).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    candidates = candidates.join(compared, ["a", "b"], "left_anti").checkpoint()
+    candidates = _plausible(candidates.join(compared, ["a", "b"], "left_anti"), nodes, threshold).checkpoint()
     return links.union(_verified(candidates, docs, nodes, threshold))
 
 
@@ -255,18 +321,20 @@ def _grouped(docs: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """Every row with its set's node, and every node with its component."""
     ensure_checkpoint_dir(docs.sparkSession)
     described = with_text_columns(
-        docs.select("doc_id", "text"), "n_shingles long, node long, signature array<long>", _describe)
+        docs.select("doc_id", "text"),
+        "n_shingles long, node long, signature array<long>, long_signature array<long>", _describe)
     described = described.select(
-        "doc_id", "n_shingles", "node", "signature", F.xxhash64("text").alias("text_key")).checkpoint()
+        "doc_id", "n_shingles", "node", "signature", "long_signature", F.xxhash64("text").alias("text_key")).checkpoint()
     # The first document of a node: the smallest id, rows without one last.
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(order).alias("first"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature")
-    ).select("node", "first", "size", "signature", "first.text_key").checkpoint()
+        F.min(order).alias("first"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
+        F.first("long_signature").alias("long_signature"),
+    ).select("node", "first", "size", "signature", "long_signature", "first.text_key").checkpoint()
     groups = connected_components(_links(docs, nodes, threshold))
     grouped = nodes.join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
-    return described.drop("signature"), grouped
+    return described.drop("signature", "long_signature"), grouped
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) -> DataFrame:

@@ -164,6 +164,33 @@ def test_near_duplicate_groups_match_all_pairs(spark, seed):
     assert sorted(r["doc_id"] for r in kept) == sorted({g for _, _, g in want})
 
 
+def test_large_groups_of_long_texts_match_all_pairs(spark):
+    random = np.random.default_rng(11)
+    words = [f"w{i}" for i in range(3000)]
+    texts = []
+    for length, copies in ((560, 24), (1060, 6)):  # made-up texts that differ by up to a third
+        base = list(random.choice(words, length))
+        for i in range(copies):
+            copy = list(base[: length - int(random.integers(0, length // 5))])
+            for at in random.integers(0, len(copy), i * length // 500):
+                copy[at] = random.choice(words)
+            texts.append(" ".join(copy))
+    got = near_duplicates.near_duplicates(_docs(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == _components(texts)
+
+
+def test_unrelated_long_texts_are_ruled_out_by_their_signatures(spark):
+    random = np.random.default_rng(12)
+    texts = [" ".join(random.choice([f"w{i}" for i in range(500)], 2000 + 60 * i)) for i in range(6)]
+    texts.append(texts[0] + " and a few more words")
+    rows = zip(*[c.tolist() if isinstance(c, np.ndarray) else c.to_pylist() for c in near_duplicates._describe(texts)])
+    nodes = spark.createDataFrame(list(rows), "size long, node long, signature array<long>, long_signature array<long>")
+    ids = [r["node"] for r in nodes.collect()]
+    pairs = spark.createDataFrame([(a, b) for i, a in enumerate(ids) for b in ids[i + 1:]], "a long, b long")
+    left = near_duplicates._plausible(pairs, nodes, 75).collect()
+    assert [tuple(r) for r in left] == [(ids[0], ids[-1])]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicates.near_duplicates(_docs(spark, ["x"]).limit(0)).count() == 0
 
