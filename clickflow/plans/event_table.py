@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.config import ensure_checkpoint_dir
-from clickflow.plans.history import read_table_or_empty, without_known
+from clickflow.plans.history import one_row_per_event, read_table_or_empty, without_known
 from clickflow.sources.files import write_event_table
 
 
@@ -49,7 +49,7 @@ def update_event_table(spark: SparkSession, table: str, loaded: DataFrame) -> No
     """
     ensure_checkpoint_dir(spark)
     stored = read_table_or_empty(spark, table, loaded.schema)
-    new = without_known(first_copies(loaded), stored).checkpoint()
+    new = without_known(one_row_per_event(loaded, first_copies), stored)
     if not new.isEmpty():
         write_event_table(new, table)
 

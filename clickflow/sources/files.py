@@ -40,7 +40,7 @@ def write_event_table(events: DataFrame, path: str, mode: str = "append") -> Non
     """
     (events.withColumn("event_date", event_date())
      .repartitionByRange("event_date", "event_time", "event_id")
-     .sortWithinPartitions("event_time", "event_id")
+     .sortWithinPartitions("event_date", "event_time", "event_id")
      .write.mode(mode).partitionBy("event_date").parquet(path))
 
 

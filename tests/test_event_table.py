@@ -93,3 +93,20 @@ def test_nightly_sales_do_not_depend_on_batches_and_resume(spark, odd_folder):
     files = sorted(spark.read.parquet(f"{folder}/sales").inputFiles())
     _same(sales.update_sales(spark, backlog, events, folder), want)
     assert sorted(spark.read.parquet(f"{folder}/sales").inputFiles()) == files
+
+
+def test_only_repeated_events_are_picked_from(spark, monkeypatch):
+    at = dt.datetime(2026, 3, 13)
+    rows = [("a", at, "x"), ("a", at - dt.timedelta(1), "y"), ("b", at, "z"), ("c", None, "z"), (None, at, "n"), (None, at, "m")]
+    events = spark.createDataFrame(rows, "event_id string, ingested_at timestamp, device string")
+    want = sorted(event_table.first_copies(events).collect(), key=str)
+    seen = []
+
+    def pick(some):
+        seen.append(some.count())
+        return event_table.first_copies(some)
+
+    assert sorted(history.one_row_per_event(events, pick).collect(), key=str) == want
+    monkeypatch.setattr(history, "MOST_REPEATED", 1)
+    assert sorted(history.one_row_per_event(events, pick).collect(), key=str) == want
+    assert seen == [4, 6]
