@@ -65,3 +65,10 @@ def test_reports_on_some_days_shuffle_only_their_events(spark, sf0001, name):
     plan = getattr(over_tables, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Exchange hashpartitioning\(event_id.*?BroadcastHashJoin \[event_id[^\n]*LeftSemi", plan, re.DOTALL)
     assert "GreaterThanOrEqual(event_time" in plan
+
+
+def test_rollup_refresh_moves_only_repeated_events(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(over_tables.rollup_plan, "refresh_rollups", lambda spark, stored, *others: stored)
+    plan = _plan(over_tables.rollup_refresh(spark, sf0001))
+    assert "BroadcastHashJoin LeftAnti" in plan and len(re.findall(r"- Exchange \(\d+\)", plan)) == 1
+    assert re.search(r"- Exchange \(\d+\).*?BroadcastHashJoin LeftSemi", plan, re.DOTALL)
