@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickflow.config import ensure_checkpoint_dir
-from clickflow.functions.joins import sent_if_small
+from clickflow.functions.joins import MOST_ROWS, hash_bit, with_bits
 from clickflow.llm.components import connected_components
 from clickflow.llm.textblock import TextBlock, mix, sequence_hashes, text_blocks, with_text_columns
 
@@ -183,6 +183,11 @@ def _first_shingles(docs: DataFrame, threshold: int) -> DataFrame:
         first, "shingle long, node long, size long, position long, indexed boolean")
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether a checkpointed table is sent to every task as it is."""
+    return table.limit(MOST_ROWS + 1).count() <= MOST_ROWS
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: int) -> DataFrame:
     """The checkpointed pairs (``a``, ``b``) of nodes whose sets really link, each compared once."""
 
@@ -197,10 +202,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, threshold: in
                 [pa.array(found[some]), pa.ListArray.from_arrays(offsets, sets.shingle.view(np.int64))], ["node", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = sent_if_small(nodes.join(wanted, "node", "left_semi").select("text_key").checkpoint())
-    texts = docs.select("text").join(keys, F.xxhash64("text") == keys["text_key"], "left_semi")
+    keys = nodes.join(wanted, "node", "left_semi").select("text_key").checkpoint()
+    texts = docs.select("text", F.xxhash64("text").alias("text_key"))
+    if _is_small(keys):
+        texts = texts.join(F.broadcast(keys), "text_key", "left_semi")
+    else:  # A few texts too many do no harm: their sets are in no pair.
+        texts = with_bits(texts, "text_key", keys.select(hash_bit(F.col("text_key")).alias("bit")))
     # Not checkpointed: both sides of a pair read the one shuffle by node.
-    sets = texts.mapInArrow(sets_of, "node long, shingles array<long>").groupBy("node").agg(
+    sets = texts.select("text").mapInArrow(sets_of, "node long, shingles array<long>").groupBy("node").agg(
         F.first("shingles").alias("shingles"))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
@@ -361,15 +370,27 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD_PERCENT) ->
     described, grouped = _grouped(docs, threshold)
     first = grouped.groupBy("component").agg(F.min("first").alias("first"))
     rows = described.groupBy("doc_id", "text_key").agg(F.count("*").alias("_rows"))
-    kept = (
-        first.join(rows, F.col("first.doc_id").eqNullSafe(rows["doc_id"]) & (F.col("first.text_key") == rows["text_key"]))
-        .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), "_rows").checkpoint()
-    )
-    kept = sent_if_small(kept)
+    same_row = lambda of: F.col("_id").eqNullSafe(of["doc_id"]) & (F.col("_key") == of["text_key"])
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
+    kept = first.join(rows, same_row(rows)).select("_id", "_key", "_rows").checkpoint()
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    named = keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]))
+    same_text = keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"])
     # Only repeated rows have to meet each other; the others stay where they are.
-    single = named.where("_rows = 1").select(keyed.columns)
-    repeated = named.where("_rows > 1").select(keyed.columns)
+    if _is_small(kept):
+        named = keyed.join(F.broadcast(kept), same_text)
+        single, repeated = named.where("_rows = 1"), named.where("_rows > 1")
+    else:
+        single, unsure = _by_bits(keyed, rows, kept)
+        repeated = unsure.join(kept, same_text)
     wordless = keyed.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return single.union(repeated.union(wordless).dropDuplicates(["doc_id", "_text_key"])).drop("_text_key")
+    repeated = repeated.select(keyed.columns).union(wordless).dropDuplicates(["doc_id", "_text_key"])
+    return single.select(keyed.columns).union(repeated).drop("_text_key")
+
+
+def _by_bits(keyed: DataFrame, rows: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``keyed`` that surely stay, and those that may: they repeat or share their bit with others."""
+    kept_bits = kept.select(hash_bit(F.xxhash64("_id", "_key")).alias("bit")).distinct()
+    held = rows.select(hash_bit(F.xxhash64("doc_id", "text_key")).alias("bit"), "_rows").groupBy("bit").agg(
+        F.sum("_rows").alias("held")).join(kept_bits, "bit", "left_semi").checkpoint()
+    hashed = keyed.withColumn("_row_key", F.xxhash64("doc_id", "_text_key"))
+    return tuple(with_bits(hashed, "_row_key", held.where(which).select("bit")) for which in ("held = 1", "held > 1"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from clickflow.functions import joins
 from clickflow.llm import language_id, mixing, near_duplicates, pieces, quality_rules
 from clickflow.llm.over_tables import PIECE_MODEL, piece_model
 
@@ -227,3 +228,17 @@ def test_dropping_near_duplicates_keeps_one_of_repeated_rows(spark):
     kept = near_duplicates.drop_near_duplicates(docs).collect()
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [
         (0, "no id"), (1, long), (3, ""), (4, "other words entirely")]
+
+
+@pytest.mark.parametrize("hash_bits", [128, 2**20])
+def test_texts_of_large_tables_stay_where_they_are(spark, monkeypatch, hash_bits):
+    """Also when most hashes share their bit with others."""
+    monkeypatch.setattr(near_duplicates, "MOST_ROWS", 0)
+    monkeypatch.setattr(joins, "HASH_BITS", hash_bits)
+    monkeypatch.setattr(joins, "ROW_WORDS", 1 if hash_bits == 128 else 2**10)
+    texts = ODD + _near_copies(3)
+    docs = _docs(spark, texts)
+    kept = near_duplicates.drop_near_duplicates(docs.union(docs.where("doc_id % 4 = 0")))
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g for _, _, g in _components(texts)})
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 4  # two for each half of the union
