@@ -22,7 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from clickflow.llm.textblock import text_blocks, with_text_columns
+from clickflow.llm.textblock import text_blocks, use_short_batches, with_text_columns
 
 #: Signs like ½ count as word characters of a pattern, but are no letters.
 _SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
@@ -37,7 +37,7 @@ SCALE = 1e8
 #: Words whose scores a task holds at once.
 HELD_SCORES = 100_000
 #: Distinct words of a language that a task gathers before it counts their pieces.
-HELD_WORDS = 200_000
+HELD_WORDS = 50_000
 UNKNOWN = "und"
 
 
@@ -128,6 +128,7 @@ def train_languages(docs: DataFrame, vocabulary: bytes, label: str = "lang", smo
                 [pa.array([language] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])],
                 ["language", "piece", "times"])
 
+    use_short_batches(docs.sparkSession)
     labelled = docs.select(F.col(label).alias("label"), "text").dropna()
     counts = (
         labelled.mapInArrow(count, "language string, piece long, times long")

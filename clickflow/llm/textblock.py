@@ -13,13 +13,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Texts are handled in blocks of about this many characters, so that the arrays fit a core's cache.
 #: A longer text is a block of its own.
 BLOCK_CHARS = 60_000
 
+#: Spark hands texts to Python in batches of about this size; thousands of long texts at once would fill the memory.
+BATCH_BYTES = "4m"
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -128,6 +131,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, end - start), texts[start:end]
 
 
+def use_short_batches(spark: SparkSession) -> None:
+    """Bound the batches that this session hands to Python by ``BATCH_BYTES``, not by rows alone."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def with_text_columns(docs: DataFrame, added: str, compute: Callable[[list[str | None]], list],
                       column: str = "text", block_chars: int = BLOCK_CHARS,
                       finish: Callable[[], None] = lambda: None) -> DataFrame:
@@ -138,6 +146,7 @@ def with_text_columns(docs: DataFrame, added: str, compute: Callable[[list[str |
     ``finish`` runs at the end of each task, to free what ``compute`` holds:
     later tasks run in the same Python process.
     """
+    use_short_batches(docs.sparkSession)
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new.fields}
     kept = [f for f in docs.schema.fields if f.name.lower() not in names or f.name == column]

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -242,3 +243,15 @@ def test_texts_of_large_tables_stay_where_they_are(spark, monkeypatch, hash_bits
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g for _, _, g in _components(texts)})
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftSemi") == 4  # two for each half of the union
+
+
+def test_long_texts_reach_python_in_short_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat('made up ', 10000) AS text")
+    assert quality_rules.base_rules(docs).where("n_words = 20000").count() == 400
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 5_000_000
